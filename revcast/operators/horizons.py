@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revcast.functions.dates import days_in_month, month_index
+from revcast.session import tune_for_wide_plans
 from revcast.schema import DOUBLE_FEATURES, FEATURES, HORIZON_COLUMNS, LABEL, MEAN_FEATURES
 
 MONEY = "decimal(38,6)"
@@ -168,17 +169,19 @@ def horizon_frame(
     nulls: str = "propagate",
     require_complete: bool = True,
 ) -> DataFrame:
-    """One row per channel and start month with every horizon's columns side by side, prefixed
-    ``<name>.`` in a struct per horizon, plus validity flags; see :func:`horizon_table`.
+    """One row per channel and start month with every horizon's columns side by side, named
+    ``<horizon>__<column>``, plus ``<horizon>___valid``; see :func:`horizon_table`.
+
+    Columns are flat (not nested in structs) so that the optimizer handles each window
+    expression once.
     """
     if nulls not in ("propagate", "skip"):
         raise ValueError("nulls must be 'propagate' or 'skip'")
-    dims = F.broadcast(months)
-    expected = expected_days(months)
-    n_months = F.col("_n_months")
-    base = partials.join(dims, ["year", "month"]).crossJoin(
-        F.broadcast(expected.select(F.col("expected_days").alias("_expected"), F.col("months").alias("_n_months")))
+    tune_for_wide_plans(partials.sparkSession)
+    expected = expected_days(months).select(
+        F.col("expected_days").alias("_expected"), F.col("months").alias("_n_months")
     )
+    base = partials.join(F.broadcast(months), ["year", "month"]).crossJoin(F.broadcast(expected))
     by_channel = Window.partitionBy("channel_id").orderBy("mi")
     channel_days = F.sum(F.col("days__m")).over(Window.partitionBy("channel_id"))
     out = [
@@ -190,8 +193,10 @@ def horizon_frame(
     ]
     for spec in specs:
         cols = _horizon_columns(spec, by_channel, nulls)
-        in_period = F.col("month_rank") <= n_months - spec.label_months - spec.drop_last + 1
-        out.append(F.struct(*cols, in_period.alias("_in_period")).alias(spec.name))
+        in_period = F.col("month_rank") <= F.col("_n_months") - spec.label_months - spec.drop_last + 1
+        *values, full = cols
+        out += [v.alias(f"{spec.name}__{c}") for v, c in zip(values, HORIZON_COLUMNS[4:])]
+        out.append((full & in_period).alias(f"{spec.name}___valid"))
     frame = base.select(*out)
     if require_complete:
         frame = frame.where(F.col("_complete"))
@@ -200,14 +205,12 @@ def horizon_frame(
 
 def select_horizon(frame: DataFrame, spec: HorizonSpec) -> DataFrame:
     """The rows and columns of one horizon from :func:`horizon_frame`."""
-    h = F.col(spec.name)
-    valid = h["_full"] & h["_in_period"]
-    return frame.where(valid).select(
+    return frame.where(F.col(f"{spec.name}___valid")).select(
         "channel_id",
         "window_start",
         "year",
         "month",
-        *[h[c].alias(c) for c in HORIZON_COLUMNS[4:]],
+        *[F.col(f"{spec.name}__{c}").alias(c) for c in HORIZON_COLUMNS[4:]],
     )
 
 
@@ -240,8 +243,8 @@ def horizon_tables(panel: DataFrame, specs: tuple[HorizonSpec, ...] = STANDARD_H
         *[
             F.struct(
                 F.lit(s.name).alias("horizon"),
-                (F.col(s.name)["_full"] & F.col(s.name)["_in_period"]).alias("_valid"),
-                *[F.col(s.name)[c].alias(c) for c in HORIZON_COLUMNS[4:]],
+                F.col(f"{s.name}___valid").alias("_valid"),
+                *[F.col(f"{s.name}__{c}").alias(c) for c in HORIZON_COLUMNS[4:]],
             )
             for s in specs
         ]

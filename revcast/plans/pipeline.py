@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from revcast.operators import horizons as H
 from revcast.operators.panel import clean_panel
 from revcast.schema import FEATURES, LABEL
+from revcast.session import cut_lineage
 from revcast.sources.extracts import Extracts
 
 
@@ -48,3 +49,8 @@ def horizon(spark: SparkSession, tables: str, spec: H.HorizonSpec) -> DataFrame:
 
 def horizon_14d_1m_table(spark: SparkSession, tables: str) -> DataFrame:
     return horizon(spark, tables, H.H14D_1M)
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the reliable checkpoint folder, for jobs that read it repeatedly."""
+    return cut_lineage(df)

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,12 +25,24 @@ def local_session(app_name: str = "revcast", cores: int = 8, partitions: int = 8
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.constraintPropagation.enabled", "false")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+def tune_for_wide_plans(spark: SparkSession) -> None:
+    """Turn off constraint propagation for the session.
+
+    Horizon tables carry dozens of window aggregates under one filter; inferring constraints over
+    all their aliases costs minutes of planning and finds nothing useful, while every filter the
+    jobs need is written explicitly.
+    """
+    if spark.conf.get("spark.sql.constraintPropagation.enabled", "true") != "false":
+        spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -71,6 +84,14 @@ def _join(root: str, leaf: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the reliable checkpoint folder and return the checkpointed frame."""
+    """Materialize ``df`` in the reliable checkpoint folder and return the checkpointed frame.
+
+    The frame is cached while it is checkpointed so its plan runs once, not once to count and
+    again to write.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

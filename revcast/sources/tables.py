@@ -23,3 +23,12 @@ def write_table(
     writer.parquet(target)
     out = spark.read.parquet(target)
     return out.select(*df.columns)
+
+
+def is_complete(spark, path: str) -> bool:
+    """Whether ``path`` holds a completed Spark write (its ``_SUCCESS`` marker exists), on any
+    Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))

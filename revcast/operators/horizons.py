@@ -92,13 +92,13 @@ def monthly_partials(panel: DataFrame, observe_days: int = 14) -> DataFrame:
 def complete_partials(partials: DataFrame, months: DataFrame) -> DataFrame:
     """Partials of the channels observed on every day of every month of the period, joined to
     the month dimension (``mi``, ``month_days``, ``month_rank``)."""
-    expected = expected_days(months).select(F.col("expected_days").alias("_expected"))
+    expected = expected_days(months).select("expected_days").scalar()
     channel_days = F.sum(F.col("days__m")).over(Window.partitionBy("channel_id"))
-    base = partials.join(F.broadcast(months), ["year", "month"]).crossJoin(F.broadcast(expected))
+    base = partials.join(F.broadcast(months), ["year", "month"])
     return (
         base.withColumn("_channel_days", channel_days)
-        .where(F.col("_channel_days") == F.col("_expected"))
-        .drop("_channel_days", "_expected")
+        .where(F.col("_channel_days") == expected)
+        .drop("_channel_days")
     )
 
 
@@ -178,10 +178,10 @@ def horizon_frame(
     if nulls not in ("propagate", "skip"):
         raise ValueError("nulls must be 'propagate' or 'skip'")
     tune_for_wide_plans(partials.sparkSession)
-    expected = expected_days(months).select(
-        F.col("expected_days").alias("_expected"), F.col("months").alias("_n_months")
-    )
-    base = partials.join(F.broadcast(months), ["year", "month"]).crossJoin(F.broadcast(expected))
+    totals = expected_days(months)
+    expected = totals.select("expected_days").scalar()
+    n_months = totals.select("months").scalar()
+    base = partials.join(F.broadcast(months), ["year", "month"])
     by_channel = Window.partitionBy("channel_id").orderBy("mi")
     channel_days = F.sum(F.col("days__m")).over(Window.partitionBy("channel_id"))
     out = [
@@ -189,11 +189,11 @@ def horizon_frame(
         F.make_date(F.col("year"), F.col("month"), F.lit(1)).alias("window_start"),
         F.col("year"),
         F.col("month"),
-        (channel_days == F.col("_expected")).alias("_complete"),
+        (channel_days == expected).alias("_complete"),
     ]
     for spec in specs:
         cols = _horizon_columns(spec, by_channel, nulls)
-        in_period = F.col("month_rank") <= F.col("_n_months") - spec.label_months - spec.drop_last + 1
+        in_period = F.col("month_rank") <= n_months - spec.label_months - spec.drop_last + 1
         *values, full = cols
         out += [v.alias(f"{spec.name}__{c}") for v, c in zip(values, HORIZON_COLUMNS[4:])]
         out.append((full & in_period).alias(f"{spec.name}___valid"))

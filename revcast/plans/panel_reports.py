@@ -197,14 +197,14 @@ EXPECTED_DAYS_SQL = f"WITH {S.TRAINING_COMPLETE_CTES}\nSELECT CAST(months AS BIG
 def channel_coverage_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per channel: first and last date, days present, expected and missing days, completeness."""
     panel = training_panel(spark, tables)
-    exp = _expected(panel).select("expected_days")
+    exp = _expected(panel).select("expected_days").scalar()
     per = panel.groupBy("channel_id").agg(
         F.min("datestamp").alias("first_date"),
         F.max("datestamp").alias("last_date"),
         F.count(F.lit(1)).alias("days_present"),
     )
     return (
-        per.crossJoin(F.broadcast(exp))
+        per.withColumn("expected_days", exp)
         .withColumn("missing_days", F.col("expected_days") - F.col("days_present"))
         .withColumn("complete", F.col("missing_days") == 0)
         .select("channel_id", "first_date", "last_date", "days_present", "expected_days", "missing_days", "complete")
@@ -276,7 +276,7 @@ def complete_panel_by_row_count(spark: SparkSession, tables: str) -> DataFrame:
         F.sum(month_length(F.make_date("year", "month", F.lit(1)))).cast("bigint").alias("expected_days")
     )
     counts = rows.groupBy("channel_key").agg(F.count(F.lit(1)).alias("counts"))
-    keep = counts.crossJoin(F.broadcast(exp)).where(F.col("counts") == F.col("expected_days"))
+    keep = counts.where(F.col("counts") == exp.scalar())
     return rows.join(keep.select("channel_key"), "channel_key", "left_semi").select(
         F.col("channel_key").alias("channel_id"),
         F.col("date").alias("datestamp"),
@@ -336,9 +336,9 @@ def count_distinct_entities(spark: SparkSession, tables: str) -> DataFrame:
         F.count_distinct("year", "month").alias("months"),
         F.count(F.lit(1)).alias("panel_rows"),
     )
-    complete = complete_channels(panel).agg(F.count(F.lit(1)).alias("complete_channels"))
-    return totals.crossJoin(complete).select(
-        "panel_channels", "complete_channels", "months", "panel_rows"
+    complete = complete_channels(panel).agg(F.count(F.lit(1))).scalar()
+    return totals.select(
+        "panel_channels", complete.alias("complete_channels"), "months", "panel_rows"
     )
 
 

@@ -26,14 +26,12 @@ def complete_channels(panel: DataFrame) -> DataFrame:
     """Channels whose panel rows cover every day of every month of the period:
     ``channel_id`` and ``counts`` (their number of panel rows, equal to the expected days)."""
     partials = H.monthly_partials(panel.select("channel_id", "datestamp", "year", "month", *FEATURES, LABEL))
-    expected = H.expected_days(H.period_months(partials)).select("expected_days")
+    expected = H.expected_days(H.period_months(partials)).select("expected_days").scalar()
     per_channel = panel.groupBy("channel_id").agg(
         F.count(F.lit(1)).alias("counts"), F.count_distinct("datestamp").alias("_dates")
     )
-    return (
-        per_channel.crossJoin(F.broadcast(expected))
-        .where((F.col("counts") == F.col("expected_days")) & (F.col("_dates") == F.col("expected_days")))
-        .select("channel_id", "counts")
+    return per_channel.where((F.col("counts") == expected) & (F.col("_dates") == expected)).select(
+        "channel_id", "counts"
     )
 
 

@@ -44,10 +44,12 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        #: The narrowest type that holds every id; packed ids use it.
+        self.id_type = np.uint16 if max(ranks.values()) < 1 << 16 else np.uint32
         self._encoding = None
 
     def __getstate__(self) -> dict:
-        return {"ranks": self.ranks, "_encoding": None}
+        return self.__dict__ | {"_encoding": None}
 
     @property
     def encoding(self) -> tiktoken.Encoding:
@@ -57,7 +59,7 @@ class Encoder:
         return self._encoding
 
     def ids(self, word: str) -> np.ndarray:
-        return np.array(self.encoding.encode_ordinary(word), dtype=np.uint32)
+        return np.array(self.encoding.encode_ordinary(word), dtype=self.id_type)
 
 
 class FrequentWords:
@@ -70,7 +72,7 @@ class FrequentWords:
         self.hashes = hashes[self.order]
         lists = [encoder.ids(w) for w in words]
         self.offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists], dtype=np.int64)])
-        self.ids = np.concatenate([*lists, np.zeros(0, np.uint32)])
+        self.ids = np.concatenate([*lists, np.zeros(0, encoder.id_type)])
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         """The code of each word by its hash, 0 for a word that is not in the table."""
@@ -117,7 +119,8 @@ def token_ids(
     frequent: int = 1 << 18,
     sample_rows: int = 20_000,
 ) -> tuple[DataFrame, Encoder]:
-    """(doc_id, ids) for every document, ids as packed unsigned 32-bit numbers, and the encoder.
+    """(doc_id, ids) for every document, ids packed as numbers of the encoder's
+    ``id_type``, and the encoder.
 
     A null or empty text has no ids. Repeated rows are encoded alike and each is returned. Special
     tokens' strings are ordinary text. ``frequent`` (below 2**24) and ``sample_rows`` bound the
@@ -125,12 +128,16 @@ def token_ids(
     """
     spark = docs.sparkSession
     encoder = Encoder(read_ranks(rank_path))
-    texts = docs.select(
-        F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
-    ).withColumn("row_hash", F.xxhash64("text"))
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    # Words find their row again by its id and a short hash of its text, which tells rows with the
+    # same id apart; a row without an id goes by a long hash of its text instead.
+    own_key = F.col("doc_id").cast("bigint") if id_type in ("bigint", "int") else F.xxhash64("doc_id")
+    texts = texts.withColumn("row_key", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(own_key)) \
+        .withColumn("row_hash", F.hash("text"))
     known = FrequentWords(frequent_words(texts, sample_rows, frequent), encoder)
     shared = spark.sparkContext.broadcast((encoder, known))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
+    piece_names = ["row_key", "row_hash", "position", "ids"]
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value[1]
@@ -139,10 +146,10 @@ def token_ids(
             codes = table.codes(words.hashes)
             bounds = words.before.tolist()
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("row_hash"),
+                [part.column("doc_id"), part.column("row_key"), part.column("row_hash"),
                  pa.nulls(part.num_rows, pa.int32()),
                  pa.array([_pack(codes[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())],
-                names=["doc_id", "row_hash", "position", "ids"])
+                names=["doc_id", *piece_names])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value[1]
@@ -152,9 +159,9 @@ def token_ids(
             doc = np.searchsorted(words.before, at, side="right") - 1
             rows = pa.array(doc)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([words.word(k) for k in at], pa.string()), part.column("doc_id").take(rows),
+                [pa.array([words.word(k) for k in at], pa.string()), part.column("row_key").take(rows),
                  part.column("row_hash").take(rows), pa.array((at - words.before[doc]).astype(np.int32))],
-                names=["word", "doc_id", "row_hash", "position"])
+                names=["word", "row_key", "row_hash", "position"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value[0]
@@ -166,8 +173,7 @@ def token_ids(
                     word, ids = w, encoder.ids(w).tobytes()
                 out.append(ids)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "row_hash", "position")), pa.array(out, pa.binary())],
-                names=["doc_id", "row_hash", "position", "ids"])
+                [*(batch.column(c) for c in piece_names[:3]), pa.array(out, pa.binary())], names=piece_names)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value[1]
@@ -177,11 +183,12 @@ def token_ids(
 
             def ready() -> pa.RecordBatch:
                 return pa.RecordBatch.from_arrays(
-                    [pa.array(done, batch.schema.field(0).type), pa.array(out, pa.binary())], names=["doc_id", "ids"])
+                    [pa.array(done, batch.schema.field("doc_id").type), pa.array(out, pa.binary())], names=["doc_id", "ids"])
 
-            for doc, row, position, ids in zip(*(batch.column(c).to_pylist() for c in range(4))):
-                if (doc, row) != key:
-                    key, placed = (doc, row), {}
+            columns = ("doc_id", *piece_names)
+            for doc, row, text, position, ids in zip(*(batch.column(c).to_pylist() for c in columns)):
+                if (row, text) != key:
+                    key, placed = (row, text), {}
                 if position is not None:
                     placed[position] = ids
                     continue
@@ -193,52 +200,72 @@ def token_ids(
                     done, out, size = [], [], 0
             yield ready()
 
-    piece = f"doc_id {id_type}, row_hash bigint, position int, ids binary"
+    piece = "row_key bigint, row_hash int, position int, ids binary"
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    words = texts.mapInArrow(rare, f"word string, doc_id {id_type}, row_hash bigint, position int")
+    words = texts.select("text", "row_key", "row_hash").mapInArrow(
+        rare, "word string, row_key bigint, row_hash int, position int")
     words = words.repartition(parts, "word").sortWithinPartitions("word").mapInArrow(encode, piece)
-    both = words.unionByName(texts.mapInArrow(whole, piece)).repartition(parts, "doc_id", "row_hash")
-    both = both.sortWithinPartitions("doc_id", "row_hash", F.asc_nulls_last("position"))
+    both = texts.mapInArrow(whole, f"doc_id {id_type}, {piece}").unionByName(words, allowMissingColumns=True)
+    both = both.repartition(parts, "row_key", "row_hash") \
+        .sortWithinPartitions("row_key", "row_hash", F.asc_nulls_last("position"))
     return both.mapInArrow(assemble, f"doc_id {id_type}, ids binary"), encoder
 
 
+def _spread(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers begin, begin + 1, ... of every span, end to end."""
+    ahead = np.cumsum(sizes) - sizes
+    return np.repeat(begins - ahead, sizes) + np.arange(int(sizes.sum()))
+
+
 def _fill(codes: np.ndarray, placed: dict[int, bytes], table: FrequentWords) -> np.ndarray:
     """The ids of one document from its words' codes and the separately encoded words."""
     rare = np.flatnonzero(codes == 0)
-    own = [np.frombuffer(placed[k], dtype=np.uint32) for k in rare.tolist()]
-    word = codes.astype(np.int64) - 1
-    sizes = table.offsets[word + 1] - table.offsets[word] if len(table.ids) else np.zeros(len(codes), np.int64)
+    own = [np.frombuffer(placed[k], dtype=table.ids.dtype) for k in rare.tolist()]
+    known = np.flatnonzero(codes)
+    word = codes[known].astype(np.int64) - 1
+    sizes = np.empty(len(codes), dtype=np.int64)
+    sizes[known] = table.offsets[word + 1] - table.offsets[word]
     sizes[rare] = [len(x) for x in own]
     begins = np.cumsum(sizes) - sizes
-    source = np.concatenate([table.ids, *own])
-    origin = table.offsets[np.maximum(word, 0)]
-    own_sizes = sizes[rare]
-    origin[rare] = len(table.ids) + np.cumsum(own_sizes) - own_sizes
-    return source[np.repeat(origin - begins, sizes) + np.arange(int(sizes.sum()))]
+    out = np.empty(int(sizes.sum()), dtype=table.ids.dtype)
+    out[_spread(begins[known], sizes[known])] = table.ids[_spread(table.offsets[word], sizes[known])]
+    if own:
+        out[_spread(begins[rare], sizes[rare])] = np.concatenate(own)
+    return out
 
 
-def token_digests(encoded: DataFrame, encoder: Encoder) -> DataFrame:
+def token_digests(encoded: DataFrame, encoder: Encoder, keep_ids: bool = False) -> DataFrame:
     """Decode packed ids with the token-byte table and describe both: the number of ids, the
-    SHA-256 of the decimal ids joined by commas, and that of the decoded bytes."""
-    table = encoded.sparkSession.sparkContext.broadcast(encoder.ranks)
+    SHA-256 of the decimal ids joined by commas, and that of the decoded bytes. ``keep_ids`` returns the packed ids too."""
+    table = encoded.sparkSession.sparkContext.broadcast(encoder)
     id_type = encoded.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_bytes = {rank: token for token, rank in table.value.items()}
-        decimal = {rank: str(rank) for rank in token_bytes}
+        encoder = table.value
+        tokens = [b""] * (max(encoder.ranks.values()) + 1)
+        for token, rank in encoder.ranks.items():
+            tokens[rank] = token
+        sizes = np.array([len(t) for t in tokens], dtype=np.int64)
+        begins, joined = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(tokens), dtype=np.uint8)
+        # Fixed-width "id,": numpy pads with zero bytes, which are taken out again after the lookup.
+        decimal = np.array([f"{rank},".encode() for rank in range(len(tokens))])
         for batch in batches:
-            sizes, listed, decoded = [], [], []
+            counts, listed, decoded = [], [], []
             for packed in batch.column("ids").to_pylist():
-                ids = np.frombuffer(packed, dtype=np.uint32).tolist()
-                sizes.append(len(ids))
-                listed.append(hashlib.sha256(",".join([decimal[i] for i in ids]).encode()).hexdigest())
-                decoded.append(hashlib.sha256(b"".join([token_bytes[i] for i in ids])).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(listed, pa.string()), pa.array(decoded, pa.string())],
+                ids = np.frombuffer(packed, dtype=encoder.id_type)
+                text = decimal[ids].tobytes().translate(None, b"\0")[:-1]
+                counts.append(len(ids))
+                listed.append(hashlib.sha256(text).hexdigest())
+                decoded.append(hashlib.sha256(joined[_spread(begins[ids], sizes[ids])].tobytes()).hexdigest())
+            out = pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(listed, pa.string()), pa.array(decoded, pa.string())],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            if keep_ids:
+                out = out.append_column("ids", batch.column("ids"))
+            yield out
 
-    return encoded.mapInArrow(
-        run, f"doc_id {id_type}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    kinds = f"doc_id {id_type}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return encoded.mapInArrow(run, kinds + ", ids binary" * keep_ids)
 
 
 def documents_as_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:

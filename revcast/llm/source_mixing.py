@@ -117,12 +117,13 @@ def mix_sources(
     keyed = with_size_and_key(docs, id_column, text_column, seed)
     sized = stored(keyed.select(F.col(source_column).alias("source"), "_size", "_key"), "document-sizes")
     plan = mixing_plan(sized, weights, max_epochs, range_rows)
-    key, cut = F.col("_key"), F.col("cut_key")
-    part = F.when(key < cut, F.col("_size")).when(key == cut, F.least("_size", "cut_words")).otherwise(0)
-    return keyed.join(plan, F.col(source_column).eqNullSafe(F.col("planned")), "left").select(
+    plan = plan.select(*(F.col(c).alias(f"_{c}") for c in plan.columns))
+    key, cut = F.col("_key"), F.col("_cut_key")
+    part = F.when(key < cut, F.col("_size")).when(key == cut, F.least("_size", "_cut_words")).otherwise(0)
+    return keyed.join(plan, F.col(source_column).eqNullSafe(F.col("_planned")), "left").select(
         *(docs[c] for c in docs.columns), F.col("_size").alias("mix_size"),
-        F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"),
-        F.col("epochs").alias("mix_epochs"), part.cast("bigint").alias("mix_words"))
+        F.col("_source_size").alias("mix_source_size"), F.col("_target").alias("mix_target"),
+        F.col("_epochs").alias("mix_epochs"), part.cast("bigint").alias("mix_words"))
 
 
 def mixed_rows(mixed: DataFrame, text_column: str = "text") -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcast.llm.pretokens import SPLIT_PATTERN, PreTokens
-from revcast.llm.storage import tokenizer_dir
+from revcast.llm.storage import stored, tokenizer_dir
 from revcast.llm.textarrays import chunks
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -65,14 +65,15 @@ class Encoder:
 class FrequentWords:
     """Ids of the most frequent words, found by word hash; a word's code is its place plus one."""
 
-    def __init__(self, words: list[str], encoder: Encoder):
-        column = pa.array(words, pa.string())
-        hashes = PreTokens(column).hashes
+    def __init__(self, table: pa.Table, id_type: type):
+        """``table`` has a word's hash, its count n and its packed ids."""
+        table = table.sort_by([("n", "descending"), ("hash", "ascending")]).combine_chunks()
+        hashes = table["hash"].to_numpy().view(np.uint64)
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
-        lists = [encoder.ids(w) for w in words]
-        self.offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists], dtype=np.int64)])
-        self.ids = np.concatenate([*lists, np.zeros(0, encoder.id_type)])
+        packed = table["ids"].to_pylist()
+        self.ids = np.frombuffer(b"".join(packed), dtype=id_type)
+        self.offsets = np.cumsum([0, *map(len, packed)], dtype=np.int64) // self.ids.itemsize
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         """The code of each word by its hash, 0 for a word that is not in the table."""
@@ -82,9 +83,15 @@ class FrequentWords:
         return np.where(self.hashes[at] == hashes, self.order[at] + 1, 0).astype(np.uint32)
 
 
-def frequent_words(texts: DataFrame, sample_rows: int, limit: int) -> list[str]:
-    """The ``limit`` words found most often in about ``sample_rows`` texts, most frequent first."""
+def frequent_words(texts: DataFrame, encoder: Encoder, sample_rows: int, limit: int) -> FrequentWords:
+    """About the ``limit`` words found most often in about ``sample_rows`` texts, encoded.
+
+    Words are ranked by a count of their counts, so that neither a sort nor the words themselves
+    pass through the driver, only hashes and ids.
+    """
+    spark = texts.sparkSession
     share = min(1.0, sample_rows / max(1, texts.count()))
+    shared = spark.sparkContext.broadcast(encoder)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text"):
@@ -93,10 +100,25 @@ def frequent_words(texts: DataFrame, sample_rows: int, limit: int) -> list[str]:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([words.word(k) for k in first], pa.string()), pa.array(times)], names=["word", "n"])
 
-    sample = texts.where(F.pmod(F.hash("row_hash"), 1_000_000) < int(share * 1_000_000)).select("text")
-    counted = sample.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    rows = counted.orderBy(F.desc("n"), "word").limit(limit).select("word").toPandas()
-    return rows["word"].tolist()
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chunks(batches, "word"):
+            # Each word is a text of its own here, and exactly one pre-token.
+            ids = [shared.value.ids(w).tobytes() for w in part.column("word").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(PreTokens(part.column("word")).hashes.view(np.int64)), part.column("n"), pa.array(ids, pa.binary())],
+                names=["hash", "n", "ids"])
+
+    sample = texts.where(F.pmod(F.hash("row_hash"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
+    counted = stored(sample.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    left, least, part = limit, 1 << 62, 0.0
+    for row in counted.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).collect():
+        least, part = row["n"], min(1.0, left / row["words"])
+        left -= row["words"]
+        if left <= 0:
+            break
+    some = F.pmod(F.xxhash64("word"), F.lit(1_000_000)) < int(part * 1_000_000)
+    chosen = counted.where((F.col("n") > least) | ((F.col("n") == least) & some))
+    return FrequentWords(chosen.mapInArrow(encode, "hash bigint, n bigint, ids binary").toArrow(), encoder.id_type)
 
 
 def _pack(codes: np.ndarray) -> bytes:
@@ -135,7 +157,7 @@ def token_ids(
     own_key = F.col("doc_id").cast("bigint") if id_type in ("bigint", "int") else F.xxhash64("doc_id")
     texts = texts.withColumn("row_key", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(own_key)) \
         .withColumn("row_hash", F.hash("text"))
-    known = FrequentWords(frequent_words(texts, sample_rows, frequent), encoder)
+    known = frequent_words(texts, encoder, sample_rows, frequent)
     shared = spark.sparkContext.broadcast((encoder, known))
     piece_names = ["row_key", "row_hash", "position", "ids"]
 

@@ -15,6 +15,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_text(text: Column | str) -> Column:
+    """The text without outer white space of any kind (spaces, tabs, line ends)."""
+    return F.btrim(_col(text), F.lit(" \t\n\x0b\x0c\r"))
+
+
 def normalize_date(text: Column | str) -> Column:
     """Parse an extract's date text into a date; null when the text is not a real calendar date.
 
@@ -22,7 +27,7 @@ def normalize_date(text: Column | str) -> Column:
     strict parse cover every accepted form; impossible dates (30 February) give null rather than
     an error under ANSI mode.
     """
-    s = F.trim(_col(text))
+    s = strip_text(text)
     dashed = F.when(
         s.rlike(COMPACT_DATE),
         F.concat_ws("-", F.substring(s, 1, 4), F.substring(s, 5, 2), F.substring(s, 7, 2)),

@@ -14,7 +14,7 @@ Null rule: a sum or mean is null when any daily value it covers is null. Means a
 over days (sum of the daily values divided by the number of days covered), so two months of
 different lengths are not averaged as monthly means.
 
-Doubles are summed as ``decimal(38,6)``: delivered doubles carry at most six decimals, so totals
+Doubles are summed as ``decimal(38,12)``, which keeps small rates, so totals
 are exact and do not depend on partitioning or row order.
 """
 
@@ -29,7 +29,7 @@ from revcast.functions.dates import days_in_month, month_index
 from revcast.session import tune_for_wide_plans
 from revcast.schema import DOUBLE_FEATURES, FEATURES, HORIZON_COLUMNS, LABEL, MEAN_FEATURES
 
-MONEY = "decimal(38,6)"
+MONEY = "decimal(38,12)"
 
 
 @dataclass(frozen=True)

@@ -71,7 +71,7 @@ class BoostingSettings:
 # Settings of the revenue projection: a 100-tree forest, a deep 200-tree forest trying 5 of the
 # 15 predictors per split, and 20 unshrunk boosting rounds of depth 6.
 FOREST = ForestSettings()
-DEEP_FOREST = ForestSettings(trees=200, max_depth=12, features_per_split="5", min_rows_per_leaf=5)
+DEEP_FOREST = ForestSettings(trees=200, max_depth=30, features_per_split="5", min_rows_per_leaf=5)
 BOOSTING = BoostingSettings()
 
 

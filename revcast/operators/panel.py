@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revcast.functions.dates import days_in_month, month_index, normalize_date, year_month_key
+from revcast.functions.dates import days_in_month, month_index, normalize_date, strip_text, year_month_key
 from revcast.schema import EXTRACT_NAMES, PANEL_COLUMNS, PANEL_METRICS
 
 KEY = ["channel_id", "datestamp"]
@@ -30,7 +30,7 @@ PAYLOAD = [c for c in EXTRACT_NAMES if c not in ("channel_id", "datestamp", "rec
 
 def parse_rows(raw: DataFrame) -> DataFrame:
     """Add ``channel_key`` (trimmed id) and ``date`` (parsed, null when unreadable) to raw rows."""
-    return raw.withColumn("channel_key", F.trim(F.col("channel_id"))).withColumn(
+    return raw.withColumn("channel_key", strip_text("channel_id")).withColumn(
         "date", normalize_date(F.col("datestamp"))
     )
 

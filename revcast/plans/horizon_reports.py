@@ -128,9 +128,15 @@ SORT_BY_KEY_SQL = f"""WITH {S.TRAINING_COMPLETE_CTES},\n{S.HORIZON_14D_1M_CTE}
 SELECT channel_id, window_start, row_number() OVER (ORDER BY channel_id, year, month) AS position FROM h14"""
 
 
-def holdout_horizon(spark: SparkSession, tables: str) -> DataFrame:
-    """The 14-day table of the holdout extract, cleaned and completed by the training rules."""
-    panel = clean_panel(Extracts(spark, tables).holdout())
+#: First day of the month that the holdout extract was delivered for.
+HOLDOUT_MONTH = "2017-01-01"
+
+
+def holdout_horizon(spark: SparkSession, tables: str, month: str = HOLDOUT_MONTH) -> DataFrame:
+    """The 14-day table of one month of the holdout extract, cleaned and completed by the training
+    rules. Rows dated outside the month do not count towards completeness."""
+    first = F.lit(month).cast("date")
+    panel = clean_panel(Extracts(spark, tables).holdout()).where(F.col("datestamp").between(first, F.last_day(first)))
     return H.horizon_table(panel, H.H14D_1M)
 
 
@@ -139,8 +145,11 @@ def holdout_horizon_14d_1m(spark: SparkSession, tables: str) -> DataFrame:
     return holdout_horizon(spark, tables)
 
 
+_HOLDOUT_MONTH_SQL = f"""SELECT * FROM ({S.HOLDOUT_RAW_SQL})
+  WHERE date_trunc('month', {S.date_sql("datestamp")}) = DATE '{HOLDOUT_MONTH}'"""
+
 HOLDOUT_HORIZON_14D_1M_SQL = (
-    f"WITH {S.panel_ctes(S.HOLDOUT_RAW_SQL)},\n{S.complete_ctes()},\n{S.HORIZON_14D_1M_CTE}\nSELECT * FROM h14"
+    f"WITH {S.panel_ctes(_HOLDOUT_MONTH_SQL)},\n{S.complete_ctes()},\n{S.HORIZON_14D_1M_CTE}\nSELECT * FROM h14"
 )
 
 
@@ -194,9 +203,9 @@ def run_rate_rmse(spark: SparkSession, tables: str, observe_days: int = 14) -> D
 RMSE_SQL = f"""WITH {S.TRAINING_COMPLETE_CTES},
 m AS (
   SELECT make_date(year, month, 1) AS window_start,
-    CASE WHEN count_if(gross_revenue IS NULL) = 0 THEN CAST(sum(CAST(gross_revenue AS DECIMAL(38,6))) AS DOUBLE) END AS actual,
+    CASE WHEN count_if(gross_revenue IS NULL) = 0 THEN CAST(sum(CAST(gross_revenue AS DECIMAL(38,12))) AS DOUBLE) END AS actual,
     CASE WHEN count_if(day(datestamp) <= 14 AND gross_revenue IS NULL) = 0
-      THEN CAST(sum(CAST(gross_revenue AS DECIMAL(38,6))) FILTER (WHERE day(datestamp) <= 14) AS DOUBLE)
+      THEN CAST(sum(CAST(gross_revenue AS DECIMAL(38,12))) FILTER (WHERE day(datestamp) <= 14) AS DOUBLE)
            / 14.0 * CAST(day(last_day(make_date(year, month, 1))) AS DOUBLE) END AS run_rate
   FROM complete GROUP BY channel_id, year, month)
 SELECT window_start, count(*) FILTER (WHERE actual IS NOT NULL AND run_rate IS NOT NULL) AS rows,

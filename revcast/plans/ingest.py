@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcast.functions.dates import normalize_date, playback_cpm
+from revcast.functions.dates import normalize_date, strip_text, playback_cpm
 from revcast.plans import sql_fragments as S
 from revcast.schema import EXTRACT_NAMES
 from revcast.sources.extracts import Extracts
@@ -78,13 +78,13 @@ INGEST_DAILY_EXTRACTS_SQL = (
 def load_holdout_extract(spark: SparkSession, tables: str) -> DataFrame:
     """Write and return the holdout extract with trimmed ids and parsed dates, repeats kept."""
     hold = Extracts(spark, tables).holdout()
-    parsed = hold.withColumn("channel_id", F.trim("channel_id")).withColumn(
+    parsed = hold.withColumn("channel_id", strip_text("channel_id")).withColumn(
         "datestamp", normalize_date("datestamp")
     )
     return write_table(parsed, "holdout")
 
 
-LOAD_HOLDOUT_EXTRACT_SQL = f"""SELECT * REPLACE (trim(channel_id) AS channel_id, {S.date_sql("datestamp")} AS datestamp)
+LOAD_HOLDOUT_EXTRACT_SQL = f"""SELECT * REPLACE ({S.strip_sql("channel_id")} AS channel_id, {S.date_sql("datestamp")} AS datestamp)
 FROM holdout_report"""
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 import statistics
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.ml.feature import VectorAssembler
 
@@ -18,6 +18,7 @@ from revcast.plans import horizon_reports as HR
 from revcast.plans import profiling as PF
 from revcast.plans import validation as VA
 from revcast.plans.pipeline import materialized
+from revcast.operators.ordering import with_position
 from revcast.schema import FEATURES
 from revcast.sources.tables import is_complete, write_table
 
@@ -40,10 +41,6 @@ def trimmed_training(spark: SparkSession, tables: str) -> DataFrame:
     return folded_vectors(VA.kfold(PF.trimmed_14d(spark, tables)), refold=False)
 
 
-def _label_sd(df: DataFrame) -> float:
-    return df.agg(F.stddev_pop("label")).first()[0]
-
-
 def rf_fit(spark: SparkSession, tables: str) -> DataFrame:
     """A 100-tree regression forest fitted on every trimmed 14-day row; its training error."""
     train = trimmed_training(spark, tables)
@@ -67,35 +64,20 @@ def rf_fit_mtry(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def permutation_increase(model, test: DataFrame, seed: int = 1, bucket_rows: int = 50000) -> dict[int, float]:
+def permutation_increase(model, test: DataFrame, seed: int = 1) -> dict[int, float]:
     """Rise in held-out mean squared error when each predictor's values are shuffled among the
     held-out rows, for all predictors in one pass.
 
-    Rows are replicated once per predictor and shuffled within seeded hash buckets of about
-    ``bucket_rows`` rows, so no permutation ranks more than one bucket in a task.
+    Two seeded orders of all rows pair every row with one donor; each predictor in turn is taken
+    from the donor. Positions come from a range-partitioned sort, so no task ranks the whole table.
     """
-    n = test.count()
-    buckets = max(1, n // bucket_rows)
-    arr = test.select(*VA.KEY, vector_to_array("features").alias("f"), "label")
-    long = arr.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(FEATURES) - 1))).alias("j")).withColumn(
-        "bucket", F.pmod(FO.seeded_hash(seed, *VA.KEY), F.lit(buckets))
-    )
-    by = Window.partitionBy("j", "bucket")
-    donors = long.select(
-        "j",
-        "bucket",
-        F.row_number().over(by.orderBy(FO.seeded_hash(seed + 1, "j", *VA.KEY), *VA.KEY)).alias("slot"),
-        F.element_at("f", F.col("j") + 1).alias("v"),
-    )
-    takers = long.withColumn(
-        "slot", F.row_number().over(by.orderBy(FO.seeded_hash(seed + 2, "j", *VA.KEY), *VA.KEY))
-    )
-    shuffled = takers.join(donors, ["j", "bucket", "slot"]).select(
-        "j",
-        "label",
-        array_to_vector(F.transform("f", lambda x, i: F.when(i == F.col("j"), F.col("v")).otherwise(x))).alias(
-            "features"
-        ),
+    arr = materialized(test.select(*VA.KEY, vector_to_array("features").alias("f"), "label"))
+    takers = with_position(arr.select("f", "label", *VA.KEY), [FO.seeded_hash(seed + 2, *VA.KEY), *VA.KEY])
+    donors = with_position(arr.select(F.col("f").alias("d"), *VA.KEY), [FO.seeded_hash(seed + 1, *VA.KEY), *VA.KEY])
+    paired = takers.select("position", "f", "label").join(donors.select("position", "d"), "position")
+    swapped = F.transform("f", lambda x, i: F.when(i == F.col("j"), F.element_at("d", F.col("j") + 1)).otherwise(x))
+    shuffled = paired.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(len(FEATURES) - 1)))).select(
+        "j", "label", array_to_vector(swapped).alias("features")
     )
     base = M.rmse(model.transform(test)) ** 2
     scored = model.transform(shuffled).groupBy("j").agg(F.avg(F.pow(F.col("label") - F.col("prediction"), 2)).alias("mse"))

@@ -14,7 +14,6 @@ from revcast.functions.dates import (
     days_in_month as month_length,
 )
 from revcast.functions.dates import (
-    month_start,
     normalize_date,
     whole_months_between,
     year_month_key,
@@ -129,17 +128,20 @@ SELECT s.channel_key AS channel_id, s.date AS datestamp, CAST(s.versions AS BIGI
 FROM spans s JOIN firsts f USING (channel_key, date) JOIN finals l USING (channel_key, date)"""
 
 
-def late_row_report(spark: SparkSession, tables: str) -> DataFrame:
+#: First day after the early extract's period.
+EARLY_PERIOD_END = "2016-09-01"
+
+
+def late_row_report(spark: SparkSession, tables: str, period_end: str = EARLY_PERIOD_END) -> DataFrame:
     """Channel-days of the early extract's period that arrived only with the later deliveries.
 
-    The early period ends where the month after the early extract's latest readable date begins.
+    The early period ends before ``period_end``.
     Per (year, month): rows of the later extract dated in the early period, their distinct
     channels, and ``filled_gaps``: distinct channel-days among them absent from the early extract.
     """
     ex = Extracts(spark, tables)
     early = parse_rows(ex.early()).where(F.col("date").isNotNull())
-    cutoff = early.agg(F.add_months(month_start(F.max("date")), 1)).scalar()
-    main = parse_rows(ex.main()).where(F.col("date").isNotNull() & (F.col("date") < cutoff))
+    main = parse_rows(ex.main()).where(F.col("date").isNotNull() & (F.col("date") < F.lit(period_end).cast("date")))
     early_keys = early.select("channel_key", "date").distinct()
     gaps = (
         main.select("channel_key", "date")
@@ -161,10 +163,9 @@ def late_row_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 LATE_ROW_REPORT_SQL = f"""WITH
-early AS (SELECT trim(channel_id) AS channel_key, {S.date_sql("datestamp")} AS date FROM ({S.EARLY_NAMED_SQL})),
-main AS (SELECT trim(channel_id) AS channel_key, {S.date_sql("datestamp")} AS date FROM channel_report),
-cut AS (SELECT CAST(date_trunc('month', max(date)) + INTERVAL 1 MONTH AS DATE) AS cutoff FROM early WHERE date IS NOT NULL),
-late AS (SELECT * FROM main WHERE date IS NOT NULL AND date < (SELECT cutoff FROM cut)),
+early AS (SELECT {S.strip_sql("channel_id")} AS channel_key, {S.date_sql("datestamp")} AS date FROM ({S.EARLY_NAMED_SQL})),
+main AS (SELECT {S.strip_sql("channel_id")} AS channel_key, {S.date_sql("datestamp")} AS date FROM channel_report),
+late AS (SELECT * FROM main WHERE date IS NOT NULL AND date < DATE '{EARLY_PERIOD_END}'),
 gaps AS (
   SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, count(*) AS filled_gaps
   FROM (SELECT DISTINCT channel_key, date FROM late) l
@@ -543,7 +544,7 @@ OWNER_MONTHLY_REVENUE_SQL = f"""WITH {S.panel_ctes(S.ALL_RAW_SQL)},
 monthly AS (
   SELECT owner_id, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
          count(DISTINCT channel_key) AS channels,
-         CAST(sum(CAST(gross_revenue AS DECIMAL(38,6))) AS DOUBLE) AS gross_revenue
+         CAST(sum(CAST(gross_revenue AS DECIMAL(38,12))) AS DOUBLE) AS gross_revenue
   FROM chosen GROUP BY ALL)
 SELECT m.owner_id, m.year, m.month, m.channels, m.gross_revenue,
        m.gross_revenue * o.revenue_share AS owner_revenue
@@ -579,8 +580,3 @@ def merge_restated_extract(spark: SparkSession, tables: str) -> DataFrame:
 
 
 MERGE_RESTATED_EXTRACT_SQL = BUILD_CLEAN_PANEL_SQL
-
-
-def panel_of(raw: DataFrame) -> DataFrame:
-    """The clean panel of any set of raw rows (re-exported for callers that bring their own)."""
-    return clean_panel(raw)

@@ -29,9 +29,14 @@ HOLDOUT_RAW_SQL = "SELECT * FROM holdout_report"
 ALL_RAW_SQL = f"{TRAINING_RAW_SQL} UNION ALL SELECT * FROM holdout_report"
 
 
+def strip_sql(expr: str) -> str:
+    """Text without outer white space of any kind."""
+    return f"trim({expr}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+
+
 def date_sql(expr: str) -> str:
     """The date-text rule of the extracts as a DuckDB expression."""
-    s = f"trim({expr})"
+    s = strip_sql(expr)
     dashed = (
         f"CASE WHEN regexp_full_match({s}, '[0-9]{{8}}') "
         f"THEN substr({s}, 1, 4) || '-' || substr({s}, 5, 2) || '-' || substr({s}, 7, 2) "
@@ -47,7 +52,7 @@ def parsed_ctes(raw_sql: str) -> str:
     """CTEs ``raw`` and ``parsed`` (adds ``channel_key`` and ``date``)."""
     return (
         f"raw AS ({raw_sql}),\n"
-        f"parsed AS (SELECT *, trim(channel_id) AS channel_key, {date_sql('datestamp')} AS date "
+        f"parsed AS (SELECT *, {strip_sql('channel_id')} AS channel_key, {date_sql('datestamp')} AS date "
         f"FROM raw)"
     )
 
@@ -104,11 +109,11 @@ def _feature_aggregates(cond: str) -> str:
         guard = f"count_if(({cond}) AND {c} IS NULL) = 0"
         if c in MEAN_FEATURES:
             value = (
-                f"CAST(sum(CAST({c} AS DECIMAL(38,6))) FILTER (WHERE {cond}) AS DOUBLE)"
+                f"CAST(sum(CAST({c} AS DECIMAL(38,12))) FILTER (WHERE {cond}) AS DOUBLE)"
                 f" / CAST(count(*) FILTER (WHERE {cond}) AS DOUBLE)"
             )
         elif c in DOUBLE_FEATURES:
-            value = f"CAST(sum(CAST({c} AS DECIMAL(38,6))) FILTER (WHERE {cond}) AS DOUBLE)"
+            value = f"CAST(sum(CAST({c} AS DECIMAL(38,12))) FILTER (WHERE {cond}) AS DOUBLE)"
         else:
             value = f"CAST(sum({c}) FILTER (WHERE {cond}) AS BIGINT)"
         out.append(f"CASE WHEN {guard} THEN {value} END AS {c}")
@@ -117,7 +122,7 @@ def _feature_aggregates(cond: str) -> str:
 
 LABEL_AGGREGATE = (
     "CASE WHEN count_if(gross_revenue IS NULL) = 0 "
-    "THEN CAST(sum(CAST(gross_revenue AS DECIMAL(38,6))) AS DOUBLE) END AS gross_revenue"
+    "THEN CAST(sum(CAST(gross_revenue AS DECIMAL(38,12))) AS DOUBLE) END AS gross_revenue"
 )
 
 HORIZON_14D_1M_CTE = f"""h14 AS (
@@ -130,12 +135,12 @@ HORIZON_14D_1M_CTE = f"""h14 AS (
 def _monthly_cte() -> str:
     cols = []
     for c in FEATURES:
-        v = f"CAST({c} AS DECIMAL(38,6))" if c in DOUBLE_FEATURES else c
+        v = f"CAST({c} AS DECIMAL(38,12))" if c in DOUBLE_FEATURES else c
         cols.append(f"sum({v}) AS {c}, count_if({c} IS NULL) AS {c}_n")
     return f"""mp AS (
   SELECT channel_id, year, month, year * 12 + month - 1 AS mi, count(*) AS days,
   {", ".join(cols)},
-  sum(CAST(gross_revenue AS DECIMAL(38,6))) AS gross_revenue,
+  sum(CAST(gross_revenue AS DECIMAL(38,12))) AS gross_revenue,
   count_if(gross_revenue IS NULL) AS gross_revenue_n
   FROM complete GROUP BY channel_id, year, month),
 month_ranks AS (

@@ -138,8 +138,8 @@ def token_ids(
     rank_path: str,
     id_column: str = "doc_id",
     text_column: str = "text",
-    frequent: int = 1 << 18,
-    sample_rows: int = 20_000,
+    frequent: int = 1 << 19,
+    sample_rows: int = 40_000,
 ) -> tuple[DataFrame, Encoder]:
     """(doc_id, ids) for every document, ids packed as numbers of the encoder's
     ``id_type``, and the encoder.

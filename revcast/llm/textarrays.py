@@ -1,7 +1,7 @@
 """Whole batches of texts as numpy arrays: word spans and 64-bit hashes without a Python loop per word.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form feed and carriage
-return. Texts come from Arrow batches; they are cut into chunks of about a megabyte, so a task's
+return. Texts come from Arrow batches; they are cut into chunks of half a megabyte, so a task's
 memory follows the chunk (or the single longest text), never the partition.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 500_000
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15

@@ -140,9 +140,11 @@ def token_ids(
     text_column: str = "text",
     frequent: int = 1 << 18,
     sample_rows: int = 20_000,
+    digests: bool = False,
 ) -> tuple[DataFrame, Encoder]:
     """(doc_id, ids) for every document, ids packed as numbers of the encoder's
-    ``id_type``, and the encoder.
+    ``id_type``, and the encoder. With ``digests``, each document's ids are also decoded and
+    described as by :func:`token_digests`, in the task that puts them together.
 
     A null or empty text has no ids. Repeated rows are encoded alike and each is returned. Special
     tokens' strings are ordinary text. ``frequent`` (below 2**24) and ``sample_rows`` bound the
@@ -230,6 +232,8 @@ def token_ids(
     both = texts.mapInArrow(whole, f"doc_id {id_type}, {piece}").unionByName(words, allowMissingColumns=True)
     both = both.repartition(parts, "row_key", "row_hash") \
         .sortWithinPartitions("row_key", "row_hash", F.asc_nulls_last("position"))
+    if digests:
+        return both.mapInArrow(lambda batches: _described(assemble(batches), shared.value[0]), _digest_columns(id_type)), encoder
     return both.mapInArrow(assemble, f"doc_id {id_type}, ids binary"), encoder
 
 
@@ -256,41 +260,43 @@ def _fill(codes: np.ndarray, placed: dict[int, bytes], table: FrequentWords) ->
     return out
 
 
-def token_digests(encoded: DataFrame, encoder: Encoder, keep_ids: bool = False) -> DataFrame:
+def _described(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
+    """Batches of (doc_id, ids) with the columns of :func:`token_digests`."""
+    tokens = [b""] * (max(encoder.ranks.values()) + 1)
+    for token, rank in encoder.ranks.items():
+        tokens[rank] = token
+    sizes = np.array([len(t) for t in tokens], dtype=np.int64)
+    begins, joined = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(tokens), dtype=np.uint8)
+    # Fixed-width "id,": numpy pads with zero bytes, which are taken out again after the lookup.
+    decimal = np.array([f"{rank},".encode() for rank in range(len(tokens))])
+    for batch in batches:
+        counts, listed, decoded = [], [], []
+        for packed in batch.column("ids"):
+            ids = np.frombuffer(packed.as_py(), dtype=encoder.id_type)
+            text = decimal[ids].tobytes().translate(None, b"\0")[:-1]
+            counts.append(len(ids))
+            listed.append(hashlib.sha256(text).hexdigest())
+            decoded.append(hashlib.sha256(joined[_spread(begins[ids], sizes[ids])].tobytes()).hexdigest())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(listed, pa.string()),
+             pa.array(decoded, pa.string()), batch.column("ids")],
+            names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"])
+
+
+def _digest_columns(id_type: str) -> str:
+    return f"doc_id {id_type}, n_tokens bigint, ids_sha256 string, decoded_sha256 string, ids binary"
+
+
+def token_digests(encoded: DataFrame, encoder: Encoder) -> DataFrame:
     """Decode packed ids with the token-byte table and describe both: the number of ids, the
-    SHA-256 of the decimal ids joined by commas, and that of the decoded bytes. ``keep_ids`` returns the packed ids too."""
+    SHA-256 of the decimal ids joined by commas, and that of the decoded bytes; ``ids`` come last."""
     table = encoded.sparkSession.sparkContext.broadcast(encoder)
     id_type = encoded.schema["doc_id"].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = table.value
-        tokens = [b""] * (max(encoder.ranks.values()) + 1)
-        for token, rank in encoder.ranks.items():
-            tokens[rank] = token
-        sizes = np.array([len(t) for t in tokens], dtype=np.int64)
-        begins, joined = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(tokens), dtype=np.uint8)
-        # Fixed-width "id,": numpy pads with zero bytes, which are taken out again after the lookup.
-        decimal = np.array([f"{rank},".encode() for rank in range(len(tokens))])
-        for batch in batches:
-            counts, listed, decoded = [], [], []
-            for packed in batch.column("ids").to_pylist():
-                ids = np.frombuffer(packed, dtype=encoder.id_type)
-                text = decimal[ids].tobytes().translate(None, b"\0")[:-1]
-                counts.append(len(ids))
-                listed.append(hashlib.sha256(text).hexdigest())
-                decoded.append(hashlib.sha256(joined[_spread(begins[ids], sizes[ids])].tobytes()).hexdigest())
-            out = pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(listed, pa.string()), pa.array(decoded, pa.string())],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-            if keep_ids:
-                out = out.append_column("ids", batch.column("ids"))
-            yield out
-
-    kinds = f"doc_id {id_type}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-    return encoded.mapInArrow(run, kinds + ", ids binary" * keep_ids)
+    return encoded.mapInArrow(lambda batches: _described(batches, table.value), _digest_columns(id_type))
 
 
 def documents_as_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """The documents table encoded and decoded again, as counts and digests."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return token_digests(*token_ids(docs, os.path.join(tokenizer_dir(tokenizers), RANK_FILE)))
+    described, _ = token_ids(docs, os.path.join(tokenizer_dir(tokenizers), RANK_FILE), digests=True)
+    return described.drop("ids")

@@ -101,7 +101,9 @@ def test_token_ids_equal_direct_encoding(spark, odd_texts, frequent):
     path = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
     encoding = Encoder(read_ranks(path)).encoding
     docs = _docs(spark, odd_texts).withColumn("doc_id", F.when(F.col("doc_id") % 7 > 0, F.col("doc_id")))
-    found = token_digests(*token_ids(docs, path, frequent=frequent)).collect()
+    found = token_digests(*token_ids(docs, path, frequent=frequent)).drop("ids").collect()
+    at_once, _ = token_ids(docs, path, frequent=frequent, digests=True)
+    assert sorted(map(str, at_once.drop("ids").collect())) == sorted(map(str, found))
     expected = []
     for i, text in enumerate(odd_texts):
         ids = encoding.encode_ordinary(text or "")

@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame
 from revcast.session import work_dir
 
 
+#: Bytes of one Arrow batch while a table is written. By default 10,000 rows travel at once, which
+#: for long texts takes tens of megabytes in each task and again in its Python worker.
+ARROW_BATCH = "4m"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet to a new folder under ``spark.checkpoint.dir`` and read back.
 
@@ -17,7 +23,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, ARROW_BATCH)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

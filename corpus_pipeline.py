@@ -17,7 +17,7 @@ from revcast.llm.compression_quality import quality_scores
 from revcast.llm.near_duplicates import near_duplicates
 from revcast.llm.source_mixing import mix_sources, mixed_rows
 from revcast.llm.storage import stored, tokenizer_dir
-from revcast.llm.token_ids import RANK_FILE, token_digests, token_ids
+from revcast.llm.token_ids import RANK_FILE, token_ids
 from revcast.llm.toxicity import toxicity_scores
 
 
@@ -52,7 +52,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, with their count and digests of the ids and the decoded text."""
-    return token_digests(*token_ids(docs, os.path.join(tokenizer_dir(), RANK_FILE)), keep_ids=True)
+    described, _ = token_ids(docs, os.path.join(tokenizer_dir(), RANK_FILE), digests=True)
+    return described
 
 
 STAGES = [

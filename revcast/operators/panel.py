@@ -19,13 +19,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from revcast.functions.dates import days_in_month, month_index, normalize_date, strip_text, year_month_key
-from revcast.schema import EXTRACT_NAMES, PANEL_COLUMNS, PANEL_METRICS
+from revcast.schema import EXTRACT_COLUMNS, EXTRACT_NAMES, PANEL_COLUMNS, PANEL_METRICS
 
 KEY = ["channel_id", "datestamp"]
 # Columns that identify a delivered version beyond its key and delivery time.
 PAYLOAD = [c for c in EXTRACT_NAMES if c not in ("channel_id", "datestamp", "received_at")]
+_DOUBLES = {c for c, kind in EXTRACT_COLUMNS if kind == DoubleType()}
 
 
 def parse_rows(raw: DataFrame) -> DataFrame:
@@ -35,24 +37,28 @@ def parse_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def _payload(prefix: str) -> Column:
-    return F.struct(*[F.col(f"{prefix}.{c}").alias(c) for c in PAYLOAD])
+def fingerprint() -> Column:
+    """SHA-256 of a row's payload, which tells different versions apart without carrying them.
+
+    Null and 0 differ; -0.0 and 0.0 are equal, as they are in comparisons.
+    """
+    values = [(F.col(c) + F.lit(0.0) if c in _DOUBLES else F.col(c)).alias(c) for c in PAYLOAD]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
 
 
 def version_contributions(parsed: DataFrame) -> DataFrame:
     """Each readable row as a contribution to its channel-day's version state.
 
-    ``hi`` orders by delivery time then payload; ``lo`` negates the time, so the minimum of
-    ``lo`` is the smallest payload among the latest deliveries.
+    ``hi`` orders by delivery time then payload fingerprint, and carries the payload. ``lo`` has the
+    negated time and the fingerprint alone, so its minimum is the smallest fingerprint among the
+    latest deliveries: it differs from that of ``hi`` when their payloads differ.
     """
-    valid = parsed.where(F.col("date").isNotNull())
+    valid = parsed.where(F.col("date").isNotNull()).withColumn("print", fingerprint())
     return valid.select(
         F.col("channel_key").alias("channel_id"),
         F.col("date").alias("datestamp"),
-        F.struct(F.col("received_at").alias("t"), *[F.col(c) for c in PAYLOAD]).alias("hi"),
-        F.struct(
-            (-F.unix_micros(F.col("received_at"))).alias("t"), *[F.col(c) for c in PAYLOAD]
-        ).alias("lo"),
+        F.struct(F.col("received_at").alias("t"), "print", *PAYLOAD).alias("hi"),
+        F.struct((-F.unix_micros(F.col("received_at"))).alias("t"), "print").alias("lo"),
     )
 
 
@@ -78,7 +84,7 @@ def versions_from_state(state: DataFrame) -> DataFrame:
         "channel_id",
         "datestamp",
         F.col("hi.t").alias("latest_at"),
-        _payload("hi").eqNullSafe(_payload("lo")).alias("resolved"),
+        (F.col("hi.print") == F.col("lo.print")).alias("resolved"),
         *[F.col(f"hi.{c}").alias(c) for c in PAYLOAD],
     )
 

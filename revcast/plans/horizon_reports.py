@@ -14,7 +14,7 @@ from revcast.operators import horizons as H
 from revcast.operators.ordering import with_position
 from revcast.operators.panel import clean_panel
 from revcast.plans import sql_fragments as S
-from revcast.plans.pipeline import complete_panel, horizon, training_panel
+from revcast.plans.pipeline import complete_panel, horizon, stored_panel, training_panel
 from revcast.schema import FEATURES, HORIZON_COLUMNS, LABEL
 from revcast.sources.extracts import Extracts
 from revcast.sources.tables import write_table
@@ -103,7 +103,7 @@ ATTACH_LABEL_SQL = (
 
 def tag_observation(spark: SparkSession, tables: str, observe_days: int = 14) -> DataFrame:
     """Each complete-panel day flagged as inside the observation part of its monthly window."""
-    panel = complete_panel(training_panel(spark, tables))
+    panel = complete_panel(stored_panel(spark, tables))
     return panel.select(
         "channel_id",
         "datestamp",

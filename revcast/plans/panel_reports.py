@@ -21,7 +21,6 @@ from revcast.functions.dates import (
 from revcast.operators import horizons as H
 from revcast.operators.ordering import with_position
 from revcast.operators.panel import (
-    PAYLOAD,
     clean_panel,
     merge_version_state,
     panel_from_versions,
@@ -33,7 +32,7 @@ from revcast.operators.panel import (
     versions_from_state,
 )
 from revcast.plans import sql_fragments as S
-from revcast.plans.pipeline import complete_channels, complete_panel, training_panel, training_rows
+from revcast.plans.pipeline import complete_channels, complete_panel, stored_panel, training_panel, training_rows
 from revcast.schema import PANEL_COLUMNS
 from revcast.sources.extracts import Extracts
 from revcast.sources.tables import write_table
@@ -78,21 +77,22 @@ def restatement_audit(spark: SparkSession, tables: str) -> DataFrame:
     Versions are distinct rows after trimming the channel id; first and final revenue are null
     when several different rows share the first (or last) delivery time.
     """
-    contrib = version_contributions(parse_rows(training_rows(spark, tables)))
-    first_a = F.struct(F.col("hi.t").alias("t"), *[F.col(f"hi.{c}") for c in PAYLOAD])
-    first_b = F.struct(F.col("lo.t").alias("t"), *[F.col(f"lo.{c}") for c in PAYLOAD])
+    contrib = version_contributions(parse_rows(training_rows(spark, tables))).select(
+        "channel_id",
+        "datestamp",
+        F.struct("hi.t", "hi.print", "hi.gross_revenue").alias("up"),
+        F.col("lo").alias("down"),
+    )
     agg = contrib.groupBy("channel_id", "datestamp").agg(
-        F.count_distinct(F.col("hi")).alias("versions"),
-        F.max("hi").alias("last_hi"),
-        F.min("lo").alias("last_lo"),
-        F.min(first_a).alias("first_hi"),
-        F.max(first_b).alias("first_lo"),
+        F.count_distinct("down").alias("versions"),
+        F.max("up").alias("last_hi"),
+        F.min("down").alias("last_lo"),
+        F.min("up").alias("first_hi"),
+        F.max("down").alias("first_lo"),
     )
 
     def same(a: str, b: str):
-        return F.struct(*[F.col(f"{a}.{c}") for c in PAYLOAD]).eqNullSafe(
-            F.struct(*[F.col(f"{b}.{c}") for c in PAYLOAD])
-        )
+        return F.col(f"{a}.print") == F.col(f"{b}.print")
 
     out = agg.where(F.col("versions") >= 2).select(
         "channel_id",
@@ -197,7 +197,7 @@ EXPECTED_DAYS_SQL = f"WITH {S.TRAINING_COMPLETE_CTES}\nSELECT CAST(months AS BIG
 
 def channel_coverage_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per channel: first and last date, days present, expected and missing days, completeness."""
-    panel = training_panel(spark, tables)
+    panel = stored_panel(spark, tables)
     exp = _expected(panel).select("expected_days").scalar()
     per = panel.groupBy("channel_id").agg(
         F.min("datestamp").alias("first_date"),
@@ -222,7 +222,7 @@ FROM panel GROUP BY channel_id"""
 
 def filter_complete_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Channels whose panel row count and distinct-day count both equal the expected days."""
-    return complete_channels(training_panel(spark, tables))
+    return complete_channels(stored_panel(spark, tables))
 
 
 FILTER_COMPLETE_COUNTS_SQL = f"WITH {S.TRAINING_COMPLETE_CTES}\nSELECT channel_id, counts FROM complete_ids"
@@ -230,7 +230,7 @@ FILTER_COMPLETE_COUNTS_SQL = f"WITH {S.TRAINING_COMPLETE_CTES}\nSELECT channel_i
 
 def select_complete_channels(spark: SparkSession, tables: str) -> DataFrame:
     """Write and return every panel row of every fully observed channel."""
-    return write_table(complete_panel(training_panel(spark, tables)), "complete_panel")
+    return write_table(complete_panel(stored_panel(spark, tables)), "complete_panel")
 
 
 SELECT_COMPLETE_CHANNELS_SQL = f"WITH {S.TRAINING_COMPLETE_CTES}\nSELECT * FROM complete"
@@ -331,7 +331,7 @@ SELECT DISTINCT year, month, month_order, y_m, num_days_in_month FROM panel"""
 
 def count_distinct_entities(spark: SparkSession, tables: str) -> DataFrame:
     """One row: channels, complete channels, months and rows of the training panel."""
-    panel = training_panel(spark, tables)
+    panel = stored_panel(spark, tables)
     totals = panel.agg(
         F.count_distinct("channel_id").alias("panel_channels"),
         F.count_distinct("year", "month").alias("months"),
@@ -460,7 +460,7 @@ FROM panel ORDER BY channel_id, datestamp LIMIT 20"""
 
 def filter_month_range(spark: SparkSession, tables: str, first: int = 3, months: int = 2) -> DataFrame:
     """Complete-panel rows of ``months`` consecutive numbered months starting at ``first``."""
-    panel = complete_panel(training_panel(spark, tables))
+    panel = complete_panel(stored_panel(spark, tables))
     return panel.where(F.col("month_order").between(first, first + months - 1))
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcast.operators import horizons as H
-from revcast.operators.panel import clean_panel
+from revcast.operators.panel import clean_panel, panel_from_versions, parse_rows, resolve_versions
 from revcast.schema import FEATURES, LABEL
 from revcast.session import cut_lineage
 from revcast.sources.extracts import Extracts
+from revcast.sources.tables import write_table
 
 
 def training_rows(spark: SparkSession, tables: str, tag: bool = False) -> DataFrame:
@@ -22,6 +23,16 @@ def training_panel(spark: SparkSession, tables: str) -> DataFrame:
     return clean_panel(training_rows(spark, tables))
 
 
+def stored_panel(spark: SparkSession, tables: str) -> DataFrame:
+    """The training panel over versions that are resolved once and written to a new folder.
+
+    For jobs that read the panel several times (its first month, expected days, counts per channel
+    and rows): each pass then scans only the columns it needs instead of cleaning the extracts again.
+    """
+    versions = resolve_versions(parse_rows(training_rows(spark, tables)))
+    return panel_from_versions(write_table(versions, "panel_versions"))
+
+
 def complete_channels(panel: DataFrame) -> DataFrame:
     """Channels whose panel rows cover every day of every month of the period:
     ``channel_id`` and ``counts`` (their number of panel rows, equal to the expected days)."""

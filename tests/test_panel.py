@@ -55,3 +55,10 @@ def test_merge_is_idempotent_and_order_free(spark):
 
     expected = sorted(tuple(r) for r in clean_panel(rows).collect())
     assert panel(once) == panel(twice) == panel(reverse) == expected
+
+
+def test_zero_signs_are_one_version_and_null_is_another(spark):
+    # Made-up repeats that share a delivery time.
+    rows = extract_frame(spark, [extract_row("chA", D1, 0.0), extract_row("chA", D1, -0.0), extract_row("chB", D1, 0.0)])
+    unknown = extract_frame(spark, [extract_row("chB", D1, 0.0)]).withColumn("gross_revenue", F.lit(None).cast("double"))
+    assert [r["channel_id"] for r in clean_panel(rows.union(unknown)).collect()] == ["chA"]

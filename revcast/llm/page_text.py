@@ -3,13 +3,15 @@
 Pages of one host share a template. Each page is reduced to its tree of block elements, in which
 siblings of one kind are one node. The host's most common tree serves as reference, and every
 page's tree is aligned with it by simple tree matching (Yang, 1991). A node that holds the same
-text on nearly all different pages, or mostly links, belongs to the template; a node whose text
-varies holds content. What elements and class names say about themselves (menus, adverts, comments)
-is heeded too, and where a page marks its article, nothing outside it counts.
+text on nearly all pages with different articles, or mostly links, belongs to the template; a node
+whose text varies holds content. What elements and class names say about themselves (menus, adverts,
+comments) is heeded too. Where a page marks its article, nothing outside it counts, and what the host
+repeats inside it stays.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import defaultdict
@@ -155,22 +157,32 @@ def align(tree: str, reference: str) -> tuple[int, ...]:
 
 
 @lru_cache(maxsize=4096)
-def content_nodes(tree: str, reference: str, template: tuple[int, ...]) -> tuple[bool, ...]:
-    """Whether each node of a tree holds content, given the reference nodes of the template."""
+def regions(tree: str) -> tuple[tuple[bool, bool], ...]:
+    """For each node, whether elements and names let its text count, and whether it is in the marked
+    article: an article element, or a main element on a page without one."""
     names, below = _children(tree)
-    matched, fixed = align(tree, reference), set(template)
-    tags = [n.split(" ")[0] for n in names]
-    marked = any(t in ARTICLE for t in tags)
-    out = [False] * len(names)
-    todo = [(0, not marked, False)]
+    tags = [n.partition(" ")[0] for n in names]
+    article = "article" if "article" in tags else "main" if "main" in tags else ""
+    found = [(False, False)] * len(names)
+    todo = [(0, True, "")]
     while todo:
-        node, inside, dropped = todo.pop()
-        inside = inside or tags[node] in ARTICLE
-        hinted = HINTS.search(names[node].partition(" ")[2]) and tags[node] not in ARTICLE | {"html", "body"}
-        dropped = dropped or tags[node] in ASIDE or bool(hinted) or (tags[node] == "header" and not inside)
-        out[node] = inside and not dropped and matched[node] not in fixed
-        todo += [(child, inside, dropped) for child in below[node]]
-    return tuple(out)
+        node, counts, mark = todo.pop()
+        tag, _, given = names[node].partition(" ")
+        if tag in ARTICLE:
+            mark = "article" if "article" in (tag, mark) else "main"
+        hinted = HINTS.search(given) and tag not in ARTICLE | {"html", "body"}
+        counts = counts and not (tag in ASIDE or hinted or (tag == "header" and not mark))
+        found[node] = counts and (bool(mark) or not article), bool(article) and mark == article
+        todo += [(child, counts, mark) for child in below[node]]
+    return tuple(found)
+
+
+@lru_cache(maxsize=4096)
+def content_nodes(tree: str, reference: str, template: tuple[int, ...]) -> tuple[bool, ...]:
+    """Whether each node of a tree holds content, given the reference nodes of the template."""
+    fixed = set(template)
+    return tuple(counts and (marked or match not in fixed)
+                 for (counts, marked), match in zip(regions(tree), align(tree, reference)))
 
 
 def host_of(url: Column) -> Column:
@@ -189,19 +201,22 @@ def reference_trees(pages: DataFrame) -> DataFrame:
     return counted.groupBy(F.col("host").alias("of")).agg(F.max_by("tree", F.struct("count", "tree")).alias("reference"))
 
 
-def templates(pages: DataFrame, min_pages: int, same_share: float, link_share: float) -> DataFrame:
-    """(of, template): the reference nodes of every host that belong to its template.
+def _digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
+
+
+def page_slots(pages: DataFrame) -> DataFrame:
+    """(host, page, slots): a digest of every page's text, and what it holds at each reference node.
 
-    ``pages`` has host, html and reference. Copies of a page count once, so that a host full of
-    copies does not turn its articles into template.
+    ``pages`` has host, html and reference.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for host, source, reference in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "reference"))):
+            digests, found = [], []
+            for source, reference in zip(batch.column("html").to_pylist(), batch.column("reference").to_pylist()):
                 page = Page(source)
-                matched = align(page.tree, reference)
+                matched, known = align(page.tree, reference), regions(reference)
                 slots: dict[int, list] = defaultdict(lambda: [[], 0, 0])
                 for node, text, links in page.texts:
                     if matched[node] >= 0:
@@ -209,16 +224,41 @@ def templates(pages: DataFrame, min_pages: int, same_share: float, link_share: f
                         slot[0].append(text)
                         slot[1] += len(text)
                         slot[2] += links
-                whole = "\n".join(t for _, t, _ in page.texts)
-                rows += [(host, whole, node, "\n".join(texts), size, links) for node, (texts, size, links) in slots.items()]
-            columns = list(zip(*rows)) or [[]] * 6
-            kinds = [pa.string(), pa.string(), pa.int32(), pa.string(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             names=["host", "page", "node", "text", "size", "links"])
-
-    slots = pages.mapInArrow(run, "host string, page string, node int, text string, size bigint, links bigint")
-    slots = slots.select("host", F.xxhash64("page").alias("page"), "node", F.xxhash64("text").alias("text"), "size", "links").distinct()
-    same = slots.groupBy("host", "node", "text").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.sum("links").alias("links"))
+                digests.append(_digest("\n".join(t for _, t, _ in page.texts)))
+                found.append([(node, _digest("\n".join(texts)), size, links, known[node][0])
+                              for node, (texts, size, links) in slots.items()])
+            kind = pa.list_(pa.struct([("node", pa.int32()), ("text", pa.int64()), ("size", pa.int64()),
+                                       ("links", pa.int64()), ("counts", pa.bool_())]))
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(digests, pa.int64()), pa.array(found, kind)],
+                                             names=["host", "page", "slots"])
+
+    return pages.select("host", "html", "reference").mapInArrow(
+        run, "host string, page bigint, slots array<struct<node:int,text:bigint,size:bigint,links:bigint,counts:boolean>>")
+
+
+def main_nodes(slots: DataFrame) -> DataFrame:
+    """(of, main): the reference node of every host where its articles stand.
+
+    Of the nodes that may hold content it is the one with the longest texts outside links, and
+    different texts speak for it too. Copies of a text count once.
+    """
+    each = slots.select("host", F.inline("slots")).where("counts").groupBy("host", "node", "text").agg(
+        F.max(F.greatest(F.col("size") - F.col("links"), F.lit(0))).alias("size"))
+    nodes = each.groupBy("host", "node").agg((F.avg("size") * F.log2(F.count(F.lit(1)) + 1)).alias("weight"))
+    return nodes.groupBy(F.col("host").alias("of")).agg(F.max_by("node", F.struct("weight", "node")).alias("main"))
+
+
+def templates(slots: DataFrame, mains: DataFrame, min_pages: int, same_share: float, link_share: float) -> DataFrame:
+    """(of, template): the reference nodes of every host that belong to its template.
+
+    Pages with the same text at the main node count once, whatever surrounds it, so that a host full
+    of copies does not turn its articles into template.
+    """
+    article = F.get(F.filter("slots", lambda slot: slot["node"] == F.col("main")), F.lit(0))["text"]
+    different = slots.join(mains, F.col("host") == F.col("of"), "left").groupBy(
+        "host", F.coalesce(article, F.col("page")).alias("article")).agg(F.min(F.struct("page", "slots")).alias("first"))
+    same = different.select("host", F.inline("first.slots")).groupBy("host", "node", "text").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.sum("links").alias("links"))
     nodes = same.groupBy("host", "node").agg(F.sum("n").alias("pages"), F.max("n").alias("same"), F.sum("size").alias("size"), F.sum("links").alias("links"))
     fixed = (F.col("pages") >= min_pages) & (F.col("same") >= same_share * F.col("pages"))
     return nodes.where(fixed | (F.col("links") > link_share * F.col("size"))).groupBy(F.col("host").alias("of")).agg(
@@ -238,7 +278,7 @@ def main_texts(
 
     Blocks come in page order, one per line, with character references decoded and white space made
     single spaces. Null and empty pages have an empty text. Pages without a host form one group.
-    Hosts with fewer than ``min_pages`` different pages have no constant nodes. Repeated rows are
+    Hosts with fewer than ``min_pages`` different articles have no constant nodes. Repeated rows are
     each returned. Extra columns are ignored, and an empty table gives an empty result.
     """
     source = pages.select(
@@ -246,9 +286,10 @@ def main_texts(
         F.coalesce(host_of(F.col(url_column)), F.lit("")).alias("host"))
     references = stored(reference_trees(source), "reference-trees")
     referred = source.join(references, F.col("host") == F.col("of"))
-    fixed = stored(templates(referred.select("host", "html", "reference"), min_pages, same_share, link_share), "templates")
-    wrappers = stored(references.join(fixed.withColumnRenamed("of", "host_of"), F.col("of") == F.col("host_of"), "left")
-                      .select("of", "reference", "template"), "wrappers")
+    slots = stored(page_slots(referred), "page-slots")
+    mains = stored(main_nodes(slots), "main-nodes")
+    fixed = stored(templates(slots, mains, min_pages, same_share, link_share), "templates")
+    wrappers = stored(references.join(fixed, "of", "left"), "wrappers")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -67,6 +67,22 @@ def test_page_text_leaves_the_template_out(spark):
     assert found == {i: f"Story {i}\nText <{i}> ab c\nMore {i}" for i in range(8)} | {8: "", 9: ""}
 
 
+def _texts(spark, *bodies):
+    """Main text of each page, in order; every list of bodies is a host of its own."""
+    pages = [(f"http://host{h}.test/{i}", b) for h, host in enumerate(bodies) for i, b in enumerate(host)]
+    table = spark.createDataFrame([(n, *p) for n, p in enumerate(pages)], "page_id bigint, url string, html string")
+    found = {r["page_id"]: r["text"] for r in main_texts(table).collect()}
+    return [found[n] for n in range(len(pages))]
+
+
+def test_copies_of_an_article_do_not_make_it_template(spark):
+    # Pages made up for the test: one article under changing adverts, and two others.
+    stories = ["The same long story, told again and again. " * 3] * 40 + ["Another story of some length. " * 3, "A third one. " * 9]
+    marked = [f"<div class=x>Buy {i}</div><article><h2>News</h2><p>{s}</article>" for i, s in enumerate(stories)]
+    plain = [f"<div class=ad>Buy {i}</div><div class=text><p>{s}</div><footer>{i}</footer>" for i, s in enumerate(stories)]
+    assert _texts(spark, marked, plain) == [f"News\n{s.strip()}" for s in stories] + [s.strip() for s in stories]
+
+
 def test_archives_return_every_page(spark, tmp_path):
     pages = [(1, "http://a/ 1\n", "same"), (2, None, "same"), (3, "http://a/3", None), (4, "http://a/4", ""), (5, "u", "é" * 5000), (5, "u", "é" * 5000)]
     table = spark.createDataFrame(pages, "page_id bigint, url string, html string")

@@ -3,8 +3,8 @@
 Pages of one host share a template. Each page is reduced to its tree of block elements, in which
 siblings of one kind are one node. The host's most common tree serves as reference, and every
 page's tree is aligned with it by simple tree matching (Yang, 1991). A node that holds the same
-text on nearly all pages with different articles, or mostly links, belongs to the template; a node
-whose text varies holds content. What elements and class names say about themselves (menus, adverts,
+text on nearly all pages with different articles belongs to the template, and so does one of mostly
+links that recur from page to page; a node whose text varies holds content. What elements and class names say about themselves (menus, adverts,
 comments) is heeded too. Where a page marks its article, nothing outside it counts, and what the host
 repeats inside it stays.
 """
@@ -252,16 +252,18 @@ def templates(slots: DataFrame, mains: DataFrame, min_pages: int, same_share: fl
     """(of, template): the reference nodes of every host that belong to its template.
 
     Pages with the same text at the main node count once, whatever surrounds it, so that a host full
-    of copies does not turn its articles into template.
+    of copies does not turn its articles into template. Menus differ between the parts of a site, so
+    for nodes of mostly links it is enough that each text is on two pages on average.
     """
     article = F.get(F.filter("slots", lambda slot: slot["node"] == F.col("main")), F.lit(0))["text"]
     different = slots.join(mains, F.col("host") == F.col("of"), "left").groupBy(
         "host", F.coalesce(article, F.col("page")).alias("article")).agg(F.min(F.struct("page", "slots")).alias("first"))
     same = different.select("host", F.inline("first.slots")).groupBy("host", "node", "text").agg(
         F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.sum("links").alias("links"))
-    nodes = same.groupBy("host", "node").agg(F.sum("n").alias("pages"), F.max("n").alias("same"), F.sum("size").alias("size"), F.sum("links").alias("links"))
-    fixed = (F.col("pages") >= min_pages) & (F.col("same") >= same_share * F.col("pages"))
-    return nodes.where(fixed | (F.col("links") > link_share * F.col("size"))).groupBy(F.col("host").alias("of")).agg(
+    nodes = same.groupBy("host", "node").agg(F.sum("n").alias("pages"), F.max("n").alias("same"), F.count(F.lit(1)).alias("texts"),
+                                             F.sum("size").alias("size"), F.sum("links").alias("links"))
+    menu = (F.col("links") > link_share * F.col("size")) & (2 * F.col("texts") <= F.col("pages"))
+    return nodes.where((F.col("pages") >= min_pages) & ((F.col("same") >= same_share * F.col("pages")) | menu)).groupBy(F.col("host").alias("of")).agg(
         F.sort_array(F.collect_set("node")).alias("template"))
 
 

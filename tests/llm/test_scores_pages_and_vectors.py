@@ -83,6 +83,14 @@ def test_copies_of_an_article_do_not_make_it_template(spark):
     assert _texts(spark, marked, plain) == [f"News\n{s.strip()}" for s in stories] + [s.strip() for s in stories]
 
 
+def test_linked_text_of_articles_stays_and_menus_go(spark):
+    # Pages made up for the test: a menu for each half of the site, and paragraphs that are mostly links.
+    menu = "<div class=x><ul><li><a href=/>Part {}</a></ul></div>"
+    pages = [menu.format(i % 2) + f"<div class=text><p><a href=/{i}>Linked source {i}</a><p>Told {i}</div>" for i in range(12)]
+    marked = ["<article><p>Text<ul><li><a href=/>Source</a></ul></article>"] * 2
+    assert _texts(spark, pages, marked) == [f"Linked source {i}\nTold {i}" for i in range(12)] + ["Text\nSource"] * 2
+
+
 def test_archives_return_every_page(spark, tmp_path):
     pages = [(1, "http://a/ 1\n", "same"), (2, None, "same"), (3, "http://a/3", None), (4, "http://a/4", ""), (5, "u", "é" * 5000), (5, "u", "é" * 5000)]
     table = spark.createDataFrame(pages, "page_id bigint, url string, html string")

@@ -157,32 +157,46 @@ def align(tree: str, reference: str) -> tuple[int, ...]:
 
 
 @lru_cache(maxsize=4096)
-def regions(tree: str) -> tuple[tuple[bool, bool], ...]:
+def regions(tree: str, marks: bool = True) -> tuple[tuple[bool, bool], ...]:
     """For each node, whether elements and names let its text count, and whether it is in the marked
-    article: an article element, or a main element on a page without one."""
+    article: an article element, or a main element on a page without one.
+
+    Article and main elements inside menus, comments and the like mark nothing. Without ``marks``
+    none does.
+    """
     names, below = _children(tree)
-    tags = [n.partition(" ")[0] for n in names]
-    article = "article" if "article" in tags else "main" if "main" in tags else ""
-    found = [(False, False)] * len(names)
+    found, accepted = [(False, "")] * len(names), set()
     todo = [(0, True, "")]
     while todo:
         node, counts, mark = todo.pop()
         tag, _, given = names[node].partition(" ")
-        if tag in ARTICLE:
-            mark = "article" if "article" in (tag, mark) else "main"
         hinted = HINTS.search(given) and tag not in ARTICLE | {"html", "body"}
         counts = counts and not (tag in ASIDE or hinted or (tag == "header" and not mark))
-        found[node] = counts and (bool(mark) or not article), bool(article) and mark == article
+        if tag in ARTICLE:
+            mark = "article" if "article" in (tag, mark) else "main"
+            accepted |= {mark} if counts and marks else set()
+        found[node] = counts, mark
         todo += [(child, counts, mark) for child in below[node]]
-    return tuple(found)
+    article = min(accepted, default="")
+    return tuple((counts and bool(mark or not article), bool(article) and mark == article) for counts, mark in found)
 
 
 @lru_cache(maxsize=4096)
-def content_nodes(tree: str, reference: str, template: tuple[int, ...]) -> tuple[bool, ...]:
+def content_nodes(tree: str, reference: str, template: tuple[int, ...], marks: bool = True) -> tuple[bool, ...]:
     """Whether each node of a tree holds content, given the reference nodes of the template."""
     fixed = set(template)
     return tuple(counts and (marked or match not in fixed)
-                 for (counts, marked), match in zip(regions(tree), align(tree, reference)))
+                 for (counts, marked), match in zip(regions(tree, marks), align(tree, reference)))
+
+
+def text_of(page: Page, *wrapper) -> str:
+    """The main text of a page; where its marked article is empty, that of the whole page."""
+    for marks in (True, False):
+        content = content_nodes(page.tree, *wrapper, marks)
+        text = "\n".join(text for node, text, _ in page.texts if content[node])
+        if text:
+            break
+    return text
 
 
 def host_of(url: Column) -> Column:
@@ -297,9 +311,7 @@ def main_texts(
         for batch in batches:
             texts = []
             for markup, reference, template in zip(*(batch.column(c).to_pylist() for c in ("html", "reference", "template"))):
-                page = Page(markup)
-                content = content_nodes(page.tree, reference, tuple(template or ()))
-                texts.append("\n".join(text for node, text, _ in page.texts if content[node]))
+                texts.append(text_of(Page(markup), reference, tuple(template or ())))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 names=["page_id", "url", "text", "n_chars"])

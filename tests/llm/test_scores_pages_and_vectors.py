@@ -91,6 +91,14 @@ def test_linked_text_of_articles_stays_and_menus_go(spark):
     assert _texts(spark, pages, marked) == [f"Linked source {i}\nTold {i}" for i in range(12)] + ["Text\nSource"] * 2
 
 
+def test_articles_in_comments_and_asides_mark_nothing(spark):
+    # Pages made up for the test.
+    text = "<div class=entry-content><p>Story</div>"
+    bodies = [f"{text}<div id=comments><article><p>Nice</article></div>", f"{text}<aside><article>Teaser</article></aside>",
+              f"<main></main>{text}", f"{text}<main><p>Marked</main>"]
+    assert _texts(spark, *([b] for b in bodies)) == ["Story", "Story", "Story", "Marked"]
+
+
 def test_archives_return_every_page(spark, tmp_path):
     pages = [(1, "http://a/ 1\n", "same"), (2, None, "same"), (3, "http://a/3", None), (4, "http://a/4", ""), (5, "u", "é" * 5000), (5, "u", "é" * 5000)]
     table = spark.createDataFrame(pages, "page_id bigint, url string, html string")

@@ -5,7 +5,7 @@ siblings of one kind are one node. The host's most common tree serves as referen
 page's tree is aligned with it by simple tree matching (Yang, 1991). A node that holds the same
 text on nearly all pages with different articles belongs to the template, and so does one of mostly
 links that recur from page to page; a node whose text varies holds content. What elements and class names say about themselves (menus, adverts,
-comments) is heeded too. Where a page marks its article, nothing outside it counts, and what the host
+comments) is heeded too, unless a host's articles stand there. Where a page marks its article, nothing outside it counts, and what the host
 repeats inside it stays.
 """
 
@@ -38,11 +38,24 @@ VOID = frozenset("area base col embed hr link meta param source track".split())
 ARTICLE = frozenset("article main".split())
 #: Elements whose text is never part of an article.
 ASIDE = frozenset("nav footer aside form button menu dialog".split())
-#: Words in class, id or role that say the same.
-HINTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|menu|nav\w*|footer|comments?|"
-    r"replies|disqus|respond|cookies?|consent|notices?|share|social|related|newsletter|subscri\w*|popup|"
-    r"modal|breadcrumbs?|login|search|contentinfo|complementary)(?:$|[\s_-])", re.I)
+#: Words for parts of a page other than its article, in class, id or role.
+_NEVER = r"ads?|adsense|advert[a-z]*|comments?|replies|disqus|respond|cookies?|consent"
+#: Words that say the same as a rule, but are also given to what holds an article.
+_SELDOM = (r"sponsor[a-z]*|promo[a-z]*|banner|side-?bar|menu|nav[a-z]*|footer|notices?|share|social|related|newsletter|"
+           r"subscri[a-z]*|popup|modal|breadcrumbs?|login|search|contentinfo|complementary")
+#: Words that go with them in one name, as in site-footer. Names with others, such as category-social, tell the topic.
+_WITH = (r"site|main|page|top|bottom|left|right|primary|secondary|global|header|mobile|sticky|list|area|section|form|box|"
+         r"bar|links?|buttons?|icons?|container|wrapper|wrap|block|widget|slot|unit|items?|posts|articles|inner|outer|\d+")
+
+
+def _names_with(words: str) -> re.Pattern:
+    other = f"(?:{_NEVER}|{_SELDOM}|{_WITH})"
+    return re.compile(rf"(?<!\S)(?:{other}[-_]+)*(?:{words})(?:[-_]+{other})*(?!\S)")
+
+
+NEVER, SELDOM = _names_with(_NEVER), _names_with(_SELDOM)
+#: How far text under the latter names counts in the search for a host's articles.
+DOUBTED = 0.1
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
 
@@ -157,36 +170,44 @@ def align(tree: str, reference: str) -> tuple[int, ...]:
 
 
 @lru_cache(maxsize=4096)
-def regions(tree: str, marks: bool = True) -> tuple[tuple[bool, bool], ...]:
-    """For each node, whether elements and names let its text count, and whether it is in the marked
-    article: an article element, or a main element on a page without one.
+def regions(tree: str, marks: bool = True, trusted: frozenset[int] = frozenset()) -> tuple[tuple[float, bool], ...]:
+    """For each node, how far elements and names let its text count (1, DOUBTED or 0), and whether it
+    is in the marked article: an article element, or a main element on a page without one.
 
     Article and main elements inside menus, comments and the like mark nothing. Without ``marks``
-    none does.
+    none does. Names that are seldom given to articles are ignored at ``trusted`` nodes.
     """
     names, below = _children(tree)
-    found, accepted = [(False, "")] * len(names), set()
-    todo = [(0, True, "")]
+    found, accepted = [(0.0, "")] * len(names), set()
+    todo = [(0, 1.0, "")]
     while todo:
         node, counts, mark = todo.pop()
         tag, _, given = names[node].partition(" ")
-        hinted = HINTS.search(given) and tag not in ARTICLE | {"html", "body"}
-        counts = counts and not (tag in ASIDE or hinted or (tag == "header" and not mark))
+        if tag in ASIDE or (tag == "header" and not mark) or (NEVER.search(given) and tag not in ("html", "body", "main")):
+            counts = 0.0
+        elif SELDOM.search(given) and tag not in ARTICLE | {"html", "body"} and node not in trusted:
+            counts = min(counts, DOUBTED)
         if tag in ARTICLE:
             mark = "article" if "article" in (tag, mark) else "main"
-            accepted |= {mark} if counts and marks else set()
+            accepted |= {mark} if counts == 1 and marks else set()
         found[node] = counts, mark
         todo += [(child, counts, mark) for child in below[node]]
     article = min(accepted, default="")
-    return tuple((counts and bool(mark or not article), bool(article) and mark == article) for counts, mark in found)
+    return tuple((counts if mark or not article else 0.0, bool(article) and mark == article) for counts, mark in found)
 
 
 @lru_cache(maxsize=4096)
-def content_nodes(tree: str, reference: str, template: tuple[int, ...], marks: bool = True) -> tuple[bool, ...]:
-    """Whether each node of a tree holds content, given the reference nodes of the template."""
-    fixed = set(template)
-    return tuple(counts and (marked or match not in fixed)
-                 for (counts, marked), match in zip(regions(tree, marks), align(tree, reference)))
+def content_nodes(tree: str, reference: str, template: tuple[int, ...], main: int | None, marks: bool = True) -> tuple[bool, ...]:
+    """Whether each node of a tree holds content, given the reference nodes of the template and the
+    one where the host's articles stand."""
+    matched, fixed, above = align(tree, reference), set(template), set()
+    parents = [int(line.partition("\t")[0]) for line in reference.split("\n")]
+    while main is not None and main >= 0:
+        above.add(main)
+        main = parents[main]
+    trusted = frozenset(node for node, match in enumerate(matched) if match in above)
+    return tuple(counts == 1 and (marked or match not in fixed)
+                 for (counts, marked), match in zip(regions(tree, marks, trusted), matched))
 
 
 def text_of(page: Page, *wrapper) -> str:
@@ -242,24 +263,26 @@ def page_slots(pages: DataFrame) -> DataFrame:
                 found.append([(node, _digest("\n".join(texts)), size, links, known[node][0])
                               for node, (texts, size, links) in slots.items()])
             kind = pa.list_(pa.struct([("node", pa.int32()), ("text", pa.int64()), ("size", pa.int64()),
-                                       ("links", pa.int64()), ("counts", pa.bool_())]))
+                                       ("links", pa.int64()), ("counts", pa.float64())]))
             yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(digests, pa.int64()), pa.array(found, kind)],
                                              names=["host", "page", "slots"])
 
     return pages.select("host", "html", "reference").mapInArrow(
-        run, "host string, page bigint, slots array<struct<node:int,text:bigint,size:bigint,links:bigint,counts:boolean>>")
+        run, "host string, page bigint, slots array<struct<node:int,text:bigint,size:bigint,links:bigint,counts:double>>")
 
 
-def main_nodes(slots: DataFrame) -> DataFrame:
+def main_nodes(slots: DataFrame, min_pages: int) -> DataFrame:
     """(of, main): the reference node of every host where its articles stand.
 
     Of the nodes that may hold content it is the one with the longest texts outside links, and
-    different texts speak for it too. Copies of a text count once.
+    different texts speak for it too. Copies of a text count once. Where names make content unlikely,
+    at least ``min_pages`` different texts are needed.
     """
-    each = slots.select("host", F.inline("slots")).where("counts").groupBy("host", "node", "text").agg(
+    each = slots.select("host", F.inline("slots")).where("counts > 0").groupBy("host", "node", "counts", "text").agg(
         F.max(F.greatest(F.col("size") - F.col("links"), F.lit(0))).alias("size"))
-    nodes = each.groupBy("host", "node").agg((F.avg("size") * F.log2(F.count(F.lit(1)) + 1)).alias("weight"))
-    return nodes.groupBy(F.col("host").alias("of")).agg(F.max_by("node", F.struct("weight", "node")).alias("main"))
+    nodes = each.groupBy("host", "node", "counts").agg(F.count(F.lit(1)).alias("texts"), F.avg("size").alias("size")) \
+        .withColumn("weight", F.col("counts") * F.col("size") * F.log2(F.col("texts") + 1))
+    return nodes.where((F.col("counts") == 1) | (F.col("texts") >= min_pages)).groupBy(F.col("host").alias("of")).agg(F.max_by("node", F.struct("weight", "node")).alias("main"))
 
 
 def templates(slots: DataFrame, mains: DataFrame, min_pages: int, same_share: float, link_share: float) -> DataFrame:
@@ -303,21 +326,21 @@ def main_texts(
     references = stored(reference_trees(source), "reference-trees")
     referred = source.join(references, F.col("host") == F.col("of"))
     slots = stored(page_slots(referred), "page-slots")
-    mains = stored(main_nodes(slots), "main-nodes")
+    mains = stored(main_nodes(slots, min_pages), "main-nodes")
     fixed = stored(templates(slots, mains, min_pages, same_share, link_share), "templates")
-    wrappers = stored(references.join(fixed, "of", "left"), "wrappers")
+    wrappers = stored(references.join(fixed, "of", "left").join(mains, "of", "left"), "wrappers")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for markup, reference, template in zip(*(batch.column(c).to_pylist() for c in ("html", "reference", "template"))):
-                texts.append(text_of(Page(markup), reference, tuple(template or ())))
+            for markup, reference, template, main in zip(*(batch.column(c).to_pylist() for c in ("html", "reference", "template", "main"))):
+                texts.append(text_of(Page(markup), reference, tuple(template or ()), main))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 names=["page_id", "url", "text", "n_chars"])
 
     id_type = source.schema["page_id"].dataType.simpleString()
-    ready = source.join(wrappers, F.col("host") == F.col("of")).select("page_id", "url", "html", "reference", "template")
+    ready = source.join(wrappers, F.col("host") == F.col("of")).select("page_id", "url", "html", "reference", "template", "main")
     return ready.mapInArrow(run, f"page_id {id_type}, url string, text string, n_chars bigint")
 
 

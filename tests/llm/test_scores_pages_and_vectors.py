@@ -99,6 +99,13 @@ def test_articles_in_comments_and_asides_mark_nothing(spark):
     assert _texts(spark, *([b] for b in bodies)) == ["Story", "Story", "Story", "Marked"]
 
 
+def test_names_of_topics_and_of_article_containers_are_no_hints(spark):
+    # Pages made up for the test.
+    topic = ['<div class="post category-social tag-search"><p>Story</div><div class="site-footer">Imprint</div>']
+    social = [f"<div class='social'><p>A story about {i} of some length</div><div id=comments>Nice {i}</div>" for i in range(6)]
+    assert _texts(spark, topic, social) == ["Story"] + [f"A story about {i} of some length" for i in range(6)]
+
+
 def test_archives_return_every_page(spark, tmp_path):
     pages = [(1, "http://a/ 1\n", "same"), (2, None, "same"), (3, "http://a/3", None), (4, "http://a/4", ""), (5, "u", "é" * 5000), (5, "u", "é" * 5000)]
     table = spark.createDataFrame(pages, "page_id bigint, url string, html string")

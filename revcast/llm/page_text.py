@@ -136,31 +136,30 @@ def _children(tree: str) -> tuple[tuple[str, ...], tuple[tuple[int, ...], ...]]:
 def align(tree: str, reference: str) -> tuple[int, ...]:
     """For each node of a tree, the reference node it matches, or -1 (simple tree matching)."""
     (names, below), (ref_names, ref_below) = _children(tree), _children(reference)
+    # Pairs of nodes that can match, each after the pair of their parents.
+    able = [(0, 0)]
+    for a, b in able:
+        able += [(x, y) for x in below[a] for y in ref_below[b] if names[x] == ref_names[y]]
+    # Per pair the size of the largest order-keeping match of the subtrees, and the children it pairs.
     sizes: dict[tuple[int, int], tuple[int, list[tuple[int, int]]]] = {}
+    for a, b in reversed(able):
+        xs, ys = below[a], ref_below[b]
+        best = [[0] * (len(ys) + 1) for _ in range(len(xs) + 1)]
+        for i, x in enumerate(xs, 1):
+            for j, y in enumerate(ys, 1):
+                both = sizes[x, y][0] if (x, y) in sizes else 0
+                best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + both)
+        pairs, i, j = [], len(xs), len(ys)
+        while i and j:
+            if best[i][j] == best[i - 1][j]:
+                i -= 1
+            elif best[i][j] == best[i][j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                pairs.append((xs[i], ys[j]))
+        sizes[a, b] = best[-1][-1] + 1, pairs
 
-    def match(a: int, b: int) -> int:
-        """Size of the largest order-keeping match of the subtrees at a and b."""
-        if names[a] != ref_names[b]:
-            return 0
-        if (a, b) not in sizes:
-            xs, ys = below[a], ref_below[b]
-            best = [[0] * (len(ys) + 1) for _ in range(len(xs) + 1)]
-            for i, x in enumerate(xs, 1):
-                for j, y in enumerate(ys, 1):
-                    best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + match(x, y))
-            pairs, i, j = [], len(xs), len(ys)
-            while i and j:
-                if best[i][j] == best[i - 1][j]:
-                    i -= 1
-                elif best[i][j] == best[i][j - 1]:
-                    j -= 1
-                else:
-                    i, j = i - 1, j - 1
-                    pairs.append((xs[i], ys[j]))
-            sizes[a, b] = best[-1][-1] + 1, pairs
-        return sizes[a, b][0]
-
-    match(0, 0)
     found, todo = [-1] * len(names), [(0, 0)]
     while todo:
         a, b = todo.pop()

@@ -106,6 +106,11 @@ def test_names_of_topics_and_of_article_containers_are_no_hints(spark):
     assert _texts(spark, topic, social) == ["Story"] + [f"A story about {i} of some length" for i in range(6)]
 
 
+def test_deeply_nested_pages_have_a_text(spark):
+    # A page made up for the test.
+    assert _texts(spark, ["<div>Line" * 3000]) == ["\n".join(["Line"] * 3000)]
+
+
 def test_archives_return_every_page(spark, tmp_path):
     pages = [(1, "http://a/ 1\n", "same"), (2, None, "same"), (3, "http://a/3", None), (4, "http://a/4", ""), (5, "u", "é" * 5000), (5, "u", "é" * 5000)]
     table = spark.createDataFrame(pages, "page_id bigint, url string, html string")

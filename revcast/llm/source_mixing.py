@@ -8,8 +8,8 @@ fill the budget. The last document is cut where the budget ends.
 
 The draw comes down to one row per source: the number of epochs, the key at which the budget is
 full, and how much of the document with that key still fits. To find that key, documents are
-counted in key ranges, and only the range in which the budget ends is sorted, so no task ever holds
-a whole source.
+counted in key ranges of about equal numbers of documents, and only the range in which the budget
+ends is sorted, so no task ever holds a whole source.
 """
 
 from __future__ import annotations
@@ -35,15 +35,23 @@ def quality_weight(text: Column) -> Column:
 
 
 def with_size_and_key(docs: DataFrame, id_column: str, text_column: str, seed: int) -> DataFrame:
-    """Adds ``_size`` in words and ``_key``, the exponential key by id and text, in (0, 1).
-
-    The key is 1 - exp(-e / weight) for an exponential e: it orders documents as e / weight does
-    and spreads them over the unit interval. Only fully repeated rows share a key.
+    """Adds ``_size`` in words, the quality ``_weight``, and ``_key``, an exponential number by id
+    and text divided by that weight. Only fully repeated rows share a key.
     """
     text = F.col(text_column)
     drawn = (F.pmod(F.xxhash64(F.lit(seed), F.col(id_column), text), F.lit(_UNIT)) + 0.5) / _UNIT
-    return docs.withColumns({
-        "_size": word_count(text), "_key": 1 - F.pow(drawn, 1 / quality_weight(text))})
+    return docs.withColumns({"_size": word_count(text), "_weight": quality_weight(text)}).withColumn(
+        "_key", -F.log(drawn) / F.col("_weight"))
+
+
+def key_range(key: Column, profile: Column, range_rows: int) -> Column:
+    """The range of a key, such that each holds about ``range_rows`` documents of the source.
+
+    ``profile`` has the number ``n`` of the source's documents by ``weight``. It gives the number of
+    documents to expect below the key, which grows with the key.
+    """
+    below = F.aggregate(profile, F.lit(0.0), lambda n, p: n + p["n"] * (1 - F.exp(-key * p["weight"])))
+    return F.floor(below / range_rows)
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...], max_epochs: int) -> DataFrame:
@@ -70,16 +78,19 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...], max_epochs: int
 def mixing_plan(sized: DataFrame, weights: tuple[int, ...], max_epochs: int, range_rows: int) -> DataFrame:
     """One row per source: its size and target, complete ``epochs``, and the draw's end: the key
     ``cut_key`` and the ``cut_words`` that a document with that key still gives."""
-    sources = sized.groupBy("source").agg(F.sum("_size").alias("source_size"), F.count(F.lit(1)).alias("n"))
+    weighed = sized.groupBy("source", F.floor(20 * F.col("_weight")).alias("class")).agg(
+        F.sum("_size").alias("size"), F.avg("_weight").alias("weight"), F.count(F.lit(1)).alias("n"))
+    sources = weighed.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.sort_array(F.collect_list(F.struct("weight", "n"))).alias("profile"))
     plan = source_targets(sources, weights, max_epochs)
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     plan = plan.withColumn("epochs", epochs.cast("bigint")).withColumn(
         "budget", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("bigint"))
-    plan = stored(plan.withColumn("ranges", F.ceil(F.col("n") / range_rows)), "source-targets")
+    plan = stored(plan, "source-targets")
 
-    of = plan.select(F.col("source").alias("of"), "budget", "ranges").where("budget > 0")
+    of = plan.select(F.col("source").alias("of"), "budget", "profile").where("budget > 0")
     drawn = sized.join(of, F.col("source").eqNullSafe(F.col("of"))).withColumn(
-        "range", F.floor(F.col("_key") * F.col("ranges")))
+        "range", key_range(F.col("_key"), F.col("profile"), range_rows))
     filled = Window.partitionBy("of").orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
     ends = drawn.groupBy("of", "budget", "range").agg(F.sum("_size").alias("words")) \
         .withColumn("upto", F.sum("words").over(filled)) \
@@ -115,7 +126,7 @@ def mix_sources(
     Repeated rows are drawn alike. An empty table gives an empty result. Reruns agree.
     """
     keyed = with_size_and_key(docs, id_column, text_column, seed)
-    sized = stored(keyed.select(F.col(source_column).alias("source"), "_size", "_key"), "document-sizes")
+    sized = stored(keyed.select(F.col(source_column).alias("source"), "_size", "_weight", "_key"), "document-sizes")
     plan = mixing_plan(sized, weights, max_epochs, range_rows)
     plan = plan.select(*(F.col(c).alias(f"_{c}") for c in plan.columns))
     key, cut = F.col("_key"), F.col("_cut_key")

@@ -15,7 +15,7 @@ from revcast.llm.near_duplicates import MinHashSettings, near_duplicates
 from revcast.llm.pretokens import SPLIT_PATTERN, PreTokens
 from revcast.llm.quality_rules import MEASURES, apply_host_rules
 from revcast.llm.section_tokens import section_tokens
-from revcast.llm.source_mixing import mix_sources, mixed_rows
+from revcast.llm.source_mixing import key_range, mix_sources, mixed_rows, with_size_and_key
 from revcast.llm.token_ids import RANK_FILE, Encoder, read_ranks, token_digests, token_ids
 
 DOCS = "doc_id bigint, text string, source string, host string, target string"
@@ -136,6 +136,19 @@ def test_mix_meets_its_targets_and_cuts_only_the_last_document(spark, odd_texts)
     assert sum(len(_words(r["text"])) for r in mixed_rows(mixed).collect()) == sum(taken.values())
 
 
+def test_mix_cuts_one_document_of_the_lowest_quality(spark):
+    docs = _docs(spark, [f"#### #### #### #### #{i}" for i in range(400)], source=lambda i: "ab"[i % 2])
+    rows = [r for r in mix_sources(docs, weights=(95, 105), range_rows=20).collect() if r["source"] == "a"]
+    assert sum(r["mix_words"] for r in rows) == 950 and sum(0 < r["mix_words"] < r["mix_size"] for r in rows) <= 1
+
+
+def test_key_ranges_hold_about_equal_numbers(spark):
+    keyed = with_size_and_key(_docs(spark, [f"#### {i}" for i in range(2000)]), "doc_id", "text", 17)
+    profile = F.array(F.struct(F.lit(0.05).alias("weight"), F.lit(2000).alias("n")))
+    sizes = [r["count"] for r in keyed.groupBy(key_range(F.col("_key"), profile, 200)).count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 300
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], DOCS)
     path = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)

@@ -29,8 +29,9 @@ MATRIX_ENTRIES = 1 << 20
 _EXACT = float(1 << 53)
 
 
-def integer_vectors(df: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
-    """(vec_id, v) with v = floor(scale * x) per component, as doubles holding whole numbers.
+def integer_vectors(df: DataFrame, id_column: str, vector_column: str, scale: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(vec_id, v) with v = floor(scale * x) per component, as doubles holding whole numbers, and the
+    columns to ``keep``.
 
     Rows without an id and vectors that are null, empty or hold a null or non-finite component
     take no part.
@@ -39,7 +40,7 @@ def integer_vectors(df: DataFrame, id_column: str, vector_column: str, scale: in
     usable = F.forall(x, lambda c: F.coalesce(F.abs(c) < F.lit(float("inf")), F.lit(False)))
     return df.where(F.col(id_column).isNotNull() & (F.size(x) > 0) & usable).select(
         F.col(id_column).cast("bigint").alias("vec_id"),
-        F.transform(x, lambda c: F.floor(c * scale).cast("double")).alias("v"))
+        F.transform(x, lambda c: F.floor(c * scale).cast("double")).alias("v"), *keep)
 
 
 class _Block:

@@ -194,7 +194,7 @@ def without_repeats(docs: DataFrame, span: int = 400, id_column: str = "doc_id",
     long = texts.where(F.octet_length("text") >= span).drop("id")
     samples = with_neighbours(stored(_sampled_suffixes(long, span), "sampled-suffixes"), "sample-neighbours")
     undecided = samples.where("before = 1 or after = 1")
-    induced = with_neighbours(stored(_induced_suffixes(long, undecided, span), "induced-suffixes"), "induced-neighbours")
+    induced = with_neighbours(_induced_suffixes(long, undecided, span), "induced-neighbours")
     # All spans that a sample decides on overlap, so the outer ones tell what is covered.
     repeated = samples.unionByName(induced).where("before = 2 or after = 2").groupBy(*_KEY, "sample") \
         .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))

@@ -1,9 +1,10 @@
 """How far the wording of each source departs from its language and from the other sources.
 
-Texts are cut at white space into chunks. Blocks of texts of one source list their chunks, with the
-documents that hold each; every distinct chunk of the whole table is cut into terms once, and the
-terms are joined back to the lists. So the costly step follows the vocabulary, not the text, and a
-document that holds a term in several chunks ("word", "word,") still counts once.
+Texts are cut at white space into chunks and factorized: slices of some megabytes of text keep one
+dictionary of their chunks, and per source the numbers of the chunks in every document. Every
+distinct chunk of the whole table is then cut into terms once. Terms that may be frequent enough are
+joined back to the slices' dictionaries, and each slice counts occurrences and documents, so that a
+document that holds a term in several chunks ("word", "word,") counts once.
 
 Term frequencies are compared as whole numbers of billionths, so results never depend on the order
 of a sum.
@@ -11,86 +12,136 @@ of a sum.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revcast.llm.storage import stored
-from revcast.llm.textarrays import BYTE_VALUES, SpanHashes, Texts, chunks, mix
+from revcast.llm.textarrays import BYTE_VALUES, SpanHashes, Texts, chunks
 
 #: A term is a run of ASCII letters and characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-BLOCK_BYTES = 4_000_000
-_BLOCK_ROWS = 1 << 15  # so that a document's place in its block fits two bytes
-_CHUNK_LISTS = "block bigint, lang string, source string, chunk string, occurrences bigint, docs array<smallint>"
+#: Bytes of text that share a dictionary: bounds the memory of a task.
+SLICE_BYTES = 16_000_000
+#: Rows with ``entries`` hold the chunks of a source's documents, rows with ``chunk`` the dictionary.
+_FACTORS = "slice bigint, lang string, source string, entries binary, number int, chunk string, documents int"
+_COUNTS = "lang string, source string, term string, occurrences bigint, documents bigint"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 GROUP = ["lang", "source"]
 
 
-def _gathered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The spans of ``data`` as an array of strings."""
-    lengths = ends - starts
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    at = np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[at]))
-
-
-def _lists_of(block: pa.RecordBatch, number: int) -> pa.RecordBatch:
-    """Each group's distinct chunks in a block of rows, with their occurrences and documents."""
-    groups = pa.array(zip(block.column("lang").to_pylist(), block.column("source").to_pylist()),
-                      pa.struct([("lang", pa.string()), ("source", pa.string())]))
-    names: dict[tuple, int] = {}
-    code = np.array([names.setdefault(tuple(g.values()), len(names)) for g in groups.to_pylist()], dtype=np.uint64)
-    texts = Texts(block.column("text"))
-    starts, ends, before = texts.words()
-    doc = np.repeat(np.arange(len(texts)), np.diff(before))
-    key = SpanHashes(BYTE_VALUES[texts.data]).of(starts, ends) ^ mix(code + np.uint64(1))[doc]
-    order = np.argsort(key, kind="stable")  # documents stay in order within a key
-    key, by_doc = key[order], doc[order]
-    new_key = np.ones(len(key), dtype=bool)
-    new_key[1:] = key[1:] != key[:-1]
-    new_doc = new_key.copy()
-    new_doc[1:] |= by_doc[1:] != by_doc[:-1]
-    first = np.flatnonzero(new_key)
-    lists = np.concatenate([np.searchsorted(np.flatnonzero(new_doc), first), [new_doc.sum()]]).astype(np.int32)
-    own = pa.array(by_doc[first])
-    return pa.RecordBatch.from_arrays([
-        pa.array(np.full(len(first), number, dtype=np.int64)),
-        block.column("lang").take(own),
-        block.column("source").take(own),
-        _gathered(texts.data, starts[order[first]], ends[order[first]]),
-        pa.array(np.diff(np.append(first, len(key)))),
-        pa.ListArray.from_arrays(pa.array(lists), pa.array(by_doc[new_doc].astype(np.int16))),
-    ], names=["block", "lang", "source", "chunk", "occurrences", "docs"])
-
-
-def _chunk_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 32
+def _packed(chunk: np.ndarray, doc: np.ndarray, count: np.ndarray) -> bytes:
+    """Entries in order of chunk and document, as compressed 32-bit numbers."""
+    return zlib.compress(np.concatenate([np.diff(chunk, prepend=0), doc, count]).astype("<i4").tobytes(), 1)
+
+
+def _unpacked(entries: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    step, doc, count = np.frombuffer(zlib.decompress(entries), "<i4").reshape(3, -1)
+    return np.cumsum(step), doc, count
+
+
+class _Slice:
+    """The words of some megabytes of text, gathered block by block."""
+
+    def __init__(self, number: int):
+        self.number, self.size, self.rows, self.parts = number, 0, 0, []
+        self.groups: dict[tuple[str, str], int] = {}
+
+    def add(self, block: pa.RecordBatch) -> None:
+        texts = Texts(block.column("text"))
+        starts, ends, before = texts.words()
+        names = zip(block.column("lang").to_pylist(), block.column("source").to_pylist())
+        group = np.array([self.groups.setdefault(g, len(self.groups)) for g in names], dtype=np.int32)
+        doc = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(before))
+        hashes = SpanHashes(BYTE_VALUES[texts.data]).of(starts, ends)
+        self.parts.append((texts.data.copy(), hashes, group[doc], doc + np.int32(self.rows), starts + self.size, ends - starts))
+        self.size += len(texts.data)
+        self.rows += len(texts)
+
+    def factors(self) -> Iterator[pa.RecordBatch]:
+        data, hashes, group, doc, starts, lengths = (np.concatenate(x) for x in zip(*self.parts))
+        _, first, chunk = np.unique(hashes, return_index=True, return_inverse=True)
+        held = np.zeros(len(first), dtype=np.int64)
+        for name, g in self.groups.items():
+            own = np.flatnonzero(group == g)
+            if not len(own):
+                continue
+            entry, count = np.unique(chunk[own].astype(np.int64) << 32 | doc[own], return_counts=True)
+            numbers = entry >> 32
+            held += np.bincount(numbers, minlength=len(held))
+            yield self._rows(1, lang=pa.array([name[0]]), source=pa.array([name[1]]),
+                             entries=pa.array([_packed(numbers, entry & 0xFFFFFFFF, count)], pa.binary()))
+        for at in range(0, len(first), 50_000):
+            part = first[at : at + 50_000]
+            offsets = np.concatenate([[0], np.cumsum(lengths[part])]).astype(np.int32)
+            letters = np.repeat(starts[part] - offsets[:-1], lengths[part]) + np.arange(offsets[-1])
+            words = pa.StringArray.from_buffers(len(part), pa.py_buffer(offsets), pa.py_buffer(data[letters]))
+            yield self._rows(len(part), number=pa.array(np.arange(at, at + len(part), dtype=np.int32)), chunk=words,
+                             documents=pa.array(held[at : at + 50_000].astype(np.int32)))
+
+    def _rows(self, n: int, **columns: pa.Array) -> pa.RecordBatch:
+        kinds = {"lang": pa.string(), "source": pa.string(), "entries": pa.binary(), "number": pa.int32(), "chunk": pa.string(), "documents": pa.int32()}
+        rest = [columns[c] if c in columns else pa.nulls(n, kind) for c, kind in kinds.items()]
+        return pa.RecordBatch.from_arrays([pa.array(np.full(n, self.number)), *rest], names=["slice", *kinds])
+
+
+def _factorized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = _Slice(TaskContext.get().partitionId() << 32)
     for batch in batches:
-        for rows in range(0, batch.num_rows, _BLOCK_ROWS):
-            for block in chunks(iter([batch.slice(rows, _BLOCK_ROWS)]), "text", BLOCK_BYTES):
-                yield _lists_of(block, number)
-                number += 1
-
-
-def term_counts(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, occurrences, documents) over whole texts; null values read as ''."""
+        for block in chunks(iter([batch]), "text"):
+            held.add(block)
+            if held.size >= SLICE_BYTES:
+                yield from held.factors()
+                held = _Slice(held.number + 1)
+    if held.parts:
+        yield from held.factors()
+
+
+def _slice_counts(entries: pa.Table, terms: pa.Table) -> pa.Table:
+    """Occurrences and documents of every term in each source of a slice."""
+    found = pc.dictionary_encode(terms.column("term").combine_chunks())
+    names, code, number = found.dictionary, found.indices.to_numpy(), terms.column("number").to_numpy()
+    order = np.argsort(number, kind="stable")
+    code, number = code[order].astype(np.int64), number[order]
+    out = []
+    for row in entries.select(["lang", "source", "entries"]).to_pylist():
+        chunk, doc, count = _unpacked(row["entries"])
+        low, high = np.searchsorted(number, chunk, "left"), np.searchsorted(number, chunk, "right")
+        each = np.repeat(np.arange(len(chunk)), high - low)  # an entry for every term of the chunk
+        at = np.repeat(high - np.cumsum(high - low), high - low) + np.arange(len(each))
+        term = code[at]
+        occurrences = np.bincount(term, weights=count[each], minlength=len(names)).astype(np.int64)
+        documents = np.bincount(np.unique(term << 32 | doc[each]) >> 32, minlength=len(names))
+        seen = np.flatnonzero(documents)
+        out.append(pa.table({
+            "lang": pa.array([row["lang"]] * len(seen), pa.string()), "source": pa.array([row["source"]] * len(seen), pa.string()),
+            "term": names.take(pa.array(seen)), "occurrences": occurrences[seen], "documents": documents[seen].astype(np.int64)}))
+    kind = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("occurrences", pa.int64()), ("documents", pa.int64())])
+    return pa.concat_tables(out) if out else kind.empty_table()
+
+
+def term_counts(docs: DataFrame, min_documents: int) -> DataFrame:
+    """(lang, source, term, occurrences, documents) over whole texts; null values read as ''.
+
+    Terms that no ``min_documents`` documents can hold may be left out.
+    """
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in (*GROUP, "text")])
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Rows of one source together, so that a block repeats few chunks; a large source fills many tasks.
-    dealt = texts.repartitionByRange(parts, *GROUP, F.xxhash64("text"))
-    lists = stored(dealt.mapInArrow(_chunk_lists, _CHUNK_LISTS), "chunk-lists")
+    factors = stored(texts.mapInArrow(_factorized, _FACTORS), "chunk-factors")
+    dictionary = factors.where("chunk is not null").select("slice", "number", "chunk", "documents")
     found = F.regexp_extract_all(F.translate("chunk", _UPPER, _LOWER), F.lit(TERM), F.lit(0))
-    terms = lists.select("chunk").distinct().select("chunk", found.alias("terms")).where(F.size("terms") > 0)
-    in_blocks = lists.join(terms, "chunk").select("block", *GROUP, F.explode("terms").alias("term"), "occurrences", "docs")
-    # A block has few chunks of one term, so these lists are short.
-    merged = in_blocks.groupBy("block", *GROUP, "term").agg(
-        F.sum("occurrences").alias("occurrences"), F.size(F.array_distinct(F.flatten(F.collect_list("docs")))).alias("documents"))
-    return merged.groupBy(*GROUP, "term").agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
+    terms = dictionary.groupBy("chunk").agg(F.sum("documents").alias("most")).select("chunk", "most", F.explode(found).alias("term"))
+    # A term is in no more documents than all its chunks together.
+    useful = terms.withColumn("most", F.sum("most").over(Window.partitionBy("term"))).where(F.col("most") >= min_documents)
+    in_slices = dictionary.select("slice", "number", "chunk").join(useful.select("chunk", "term"), "chunk").select(F.col("slice").alias("own"), "number", "term")
+    entries = factors.where("entries is not null").select("slice", *GROUP, "entries")
+    counted = entries.groupBy("slice").cogroup(in_slices.groupBy("own")).applyInArrow(_slice_counts, _COUNTS)
+    return counted.groupBy(*GROUP, "term").agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
 
 
 def _share(count: str, total: str, terms: str):
@@ -146,7 +197,7 @@ def source_divergence(docs: DataFrame, min_documents: int = 30, top_terms: int =
     lang, source and text read as '', repeated rows count each time, extra columns are ignored. A
     language without terms has pairs of value 0, and an empty table gives an empty result.
     """
-    counts = stored(term_counts(docs), "term-counts")
+    counts = stored(term_counts(docs, min_documents), "term-counts")
     kept = counts.groupBy("lang", "term").agg(F.sum("occurrences").alias("in_lang"), F.sum("documents").alias("documents")) \
         .where(F.col("documents") >= min_documents).drop("documents")
     sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms"), F.sum("in_lang").alias("lang_total"))

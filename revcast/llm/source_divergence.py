@@ -28,21 +28,23 @@ from revcast.llm.textarrays import BYTE_VALUES, SpanHashes, Texts, chunks
 #: A term is a run of ASCII letters and characters beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Bytes of text that share a dictionary: bounds the memory of a task.
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 32_000_000
 #: Rows with ``entries`` hold the chunks of a source's documents, rows with ``chunk`` the dictionary.
-_FACTORS = "slice bigint, lang string, source string, entries binary, number int, chunk string, documents int"
+_FACTORS = "slice int, lang string, source string, entries binary, place bigint, chunk string, documents int"
 _COUNTS = "lang string, source string, term string, occurrences bigint, documents bigint"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 GROUP = ["lang", "source"]
 
 
 def _packed(chunk: np.ndarray, doc: np.ndarray, count: np.ndarray) -> bytes:
-    """Entries in order of chunk and document, as compressed 32-bit numbers."""
-    return zlib.compress(np.concatenate([np.diff(chunk, prepend=0), doc, count]).astype("<i4").tobytes(), 1)
+    """Entries in order of chunk and document, as 32-bit numbers whose like bytes are compressed together."""
+    numbers = np.concatenate([np.diff(chunk, prepend=0), doc, count]).astype("<i4")
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def _unpacked(entries: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    step, doc, count = np.frombuffer(zlib.decompress(entries), "<i4").reshape(3, -1)
+    numbers = np.frombuffer(zlib.decompress(entries), np.uint8).reshape(4, -1).T.copy()
+    step, doc, count = numbers.view("<i4").reshape(3, -1)
     return np.cumsum(step), doc, count
 
 
@@ -51,54 +53,58 @@ class _Slice:
 
     def __init__(self, number: int):
         self.number, self.size, self.rows, self.parts = number, 0, 0, []
-        self.groups: dict[tuple[str, str], int] = {}
+        self.groups: dict[tuple[str, str], list[int]] = {}  # the rows of each source
 
     def add(self, block: pa.RecordBatch) -> None:
         texts = Texts(block.column("text"))
         starts, ends, before = texts.words()
-        names = zip(block.column("lang").to_pylist(), block.column("source").to_pylist())
-        group = np.array([self.groups.setdefault(g, len(self.groups)) for g in names], dtype=np.int32)
-        doc = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(before))
+        for row, group in enumerate(zip(block.column("lang").to_pylist(), block.column("source").to_pylist()), self.rows):
+            self.groups.setdefault(group, []).append(row)
+        doc = np.repeat(np.arange(self.rows, self.rows + len(texts), dtype=np.int32), np.diff(before))
         hashes = SpanHashes(BYTE_VALUES[texts.data]).of(starts, ends)
-        self.parts.append((texts.data.copy(), hashes, group[doc], doc + np.int32(self.rows), starts + self.size, ends - starts))
+        self.parts.append((texts.data.copy(), hashes, doc, (starts + self.size).astype(np.int32), (ends - starts).astype(np.int32)))
         self.size += len(texts.data)
         self.rows += len(texts)
 
     def factors(self) -> Iterator[pa.RecordBatch]:
-        data, hashes, group, doc, starts, lengths = (np.concatenate(x) for x in zip(*self.parts))
+        data, hashes, doc, starts, lengths = (np.concatenate(x) for x in zip(*self.parts))
+        self.parts.clear()
         _, first, chunk = np.unique(hashes, return_index=True, return_inverse=True)
         held = np.zeros(len(first), dtype=np.int64)
-        for name, g in self.groups.items():
-            own = np.flatnonzero(group == g)
-            if not len(own):
-                continue
-            entry, count = np.unique(chunk[own].astype(np.int64) << 32 | doc[own], return_counts=True)
+        begins = np.searchsorted(doc, np.arange(self.rows + 1))
+        for (lang, source), rows in self.groups.items():
+            words = np.concatenate([chunk[begins[r] : begins[r + 1]] for r in rows])
+            numbered = np.repeat(np.arange(len(rows)), [begins[r + 1] - begins[r] for r in rows])
+            entry, count = np.unique(words << 32 | numbered, return_counts=True)
             numbers = entry >> 32
             held += np.bincount(numbers, minlength=len(held))
-            yield self._rows(1, lang=pa.array([name[0]]), source=pa.array([name[1]]),
+            yield self._rows(1, lang=pa.array([lang]), source=pa.array([source]),
                              entries=pa.array([_packed(numbers, entry & 0xFFFFFFFF, count)], pa.binary()))
         for at in range(0, len(first), 50_000):
             part = first[at : at + 50_000]
             offsets = np.concatenate([[0], np.cumsum(lengths[part])]).astype(np.int32)
-            letters = np.repeat(starts[part] - offsets[:-1], lengths[part]) + np.arange(offsets[-1])
+            letters = np.repeat(starts[part].astype(np.int64) - offsets[:-1], lengths[part]) + np.arange(offsets[-1])
             words = pa.StringArray.from_buffers(len(part), pa.py_buffer(offsets), pa.py_buffer(data[letters]))
-            yield self._rows(len(part), number=pa.array(np.arange(at, at + len(part), dtype=np.int32)), chunk=words,
+            yield self._rows(len(part), place=pa.array((self.number << 32) + np.arange(at, at + len(part))), chunk=words,
                              documents=pa.array(held[at : at + 50_000].astype(np.int32)))
 
     def _rows(self, n: int, **columns: pa.Array) -> pa.RecordBatch:
-        kinds = {"lang": pa.string(), "source": pa.string(), "entries": pa.binary(), "number": pa.int32(), "chunk": pa.string(), "documents": pa.int32()}
+        kinds = {"lang": pa.string(), "source": pa.string(), "entries": pa.binary(), "place": pa.int64(), "chunk": pa.string(), "documents": pa.int32()}
         rest = [columns[c] if c in columns else pa.nulls(n, kind) for c, kind in kinds.items()]
-        return pa.RecordBatch.from_arrays([pa.array(np.full(n, self.number)), *rest], names=["slice", *kinds])
+        return pa.RecordBatch.from_arrays([pa.array(np.full(n, self.number, dtype=np.int32)), *rest], names=["slice", *kinds])
 
 
 def _factorized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = _Slice(TaskContext.get().partitionId() << 32)
+    first = TaskContext.get().partitionId() << 10
+    held = _Slice(first)
     for batch in batches:
         for block in chunks(iter([batch]), "text"):
             held.add(block)
             if held.size >= SLICE_BYTES:
                 yield from held.factors()
                 held = _Slice(held.number + 1)
+                if held.number >= first + (1 << 10):
+                    raise ValueError("a partition has over 30 GB of text: deal the documents to more")
     if held.parts:
         yield from held.factors()
 
@@ -106,7 +112,7 @@ def _factorized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _slice_counts(entries: pa.Table, terms: pa.Table) -> pa.Table:
     """Occurrences and documents of every term in each source of a slice."""
     found = pc.dictionary_encode(terms.column("term").combine_chunks())
-    names, code, number = found.dictionary, found.indices.to_numpy(), terms.column("number").to_numpy()
+    names, code, number = found.dictionary, found.indices.to_numpy(), terms.column("place").to_numpy() & 0xFFFFFFFF
     order = np.argsort(number, kind="stable")
     code, number = code[order].astype(np.int64), number[order]
     out = []
@@ -133,14 +139,14 @@ def term_counts(docs: DataFrame, min_documents: int) -> DataFrame:
     """
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in (*GROUP, "text")])
     factors = stored(texts.mapInArrow(_factorized, _FACTORS), "chunk-factors")
-    dictionary = factors.where("chunk is not null").select("slice", "number", "chunk", "documents")
+    dictionary = factors.where("chunk is not null").select("place", "chunk", "documents")
     found = F.regexp_extract_all(F.translate("chunk", _UPPER, _LOWER), F.lit(TERM), F.lit(0))
     terms = dictionary.groupBy("chunk").agg(F.sum("documents").alias("most")).select("chunk", "most", F.explode(found).alias("term"))
     # A term is in no more documents than all its chunks together.
     useful = terms.withColumn("most", F.sum("most").over(Window.partitionBy("term"))).where(F.col("most") >= min_documents)
-    in_slices = dictionary.select("slice", "number", "chunk").join(useful.select("chunk", "term"), "chunk").select(F.col("slice").alias("own"), "number", "term")
+    in_slices = dictionary.select("place", "chunk").join(useful.select("chunk", "term"), "chunk").select("place", "term")
     entries = factors.where("entries is not null").select("slice", *GROUP, "entries")
-    counted = entries.groupBy("slice").cogroup(in_slices.groupBy("own")).applyInArrow(_slice_counts, _COUNTS)
+    counted = entries.groupBy("slice").cogroup(in_slices.groupBy(F.shiftright("place", 32).cast("int").alias("slice"))).applyInArrow(_slice_counts, _COUNTS)
     return counted.groupBy(*GROUP, "term").agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
 
 

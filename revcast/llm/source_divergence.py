@@ -2,9 +2,9 @@
 
 Texts are cut at white space into chunks and factorized: slices of some megabytes of text keep one
 dictionary of their chunks, and per source the numbers of the chunks in every document. Every
-distinct chunk of the whole table is then cut into terms once. Terms that may be frequent enough are
-joined back to the slices' dictionaries, and each slice counts occurrences and documents, so that a
-document that holds a term in several chunks ("word", "word,") counts once.
+distinct chunk of the whole table, without outer punctuation, is then cut into terms once. Terms that
+may be frequent enough are joined back to the slices' dictionaries, and each slice counts occurrences
+and documents, so that a document that holds a term in several chunks ("word", "word-play") counts once.
 
 Term frequencies are compared as whole numbers of billionths, so results never depend on the order
 of a sum.
@@ -32,7 +32,12 @@ SLICE_BYTES = 32_000_000
 #: Rows with ``entries`` hold the chunks of a source's documents, rows with ``chunk`` the dictionary.
 _FACTORS = "slice int, lang string, source string, entries binary, place bigint, chunk string, documents int"
 _COUNTS = "lang string, source string, term string, occurrences bigint, documents bigint"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Slices that are counted together: fewer rows to add up afterwards.
+SLICES_TOGETHER = 4
+SLICES_IN_PARTITION = 1 << 10
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_IN_TERM = (np.arange(256) >= 128) | ((_LOWER >= 97) & (_LOWER <= 122))
 GROUP = ["lang", "source"]
 
 
@@ -58,12 +63,17 @@ class _Slice:
     def add(self, block: pa.RecordBatch) -> None:
         texts = Texts(block.column("text"))
         starts, ends, before = texts.words()
+        doc = np.repeat(np.arange(self.rows, self.rows + len(texts), dtype=np.int32), np.diff(before))
         for row, group in enumerate(zip(block.column("lang").to_pylist(), block.column("source").to_pylist()), self.rows):
             self.groups.setdefault(group, []).append(row)
-        doc = np.repeat(np.arange(self.rows, self.rows + len(texts), dtype=np.int32), np.diff(before))
-        hashes = SpanHashes(BYTE_VALUES[texts.data]).of(starts, ends)
-        self.parts.append((texts.data.copy(), hashes, doc, (starts + self.size).astype(np.int32), (ends - starts).astype(np.int32)))
-        self.size += len(texts.data)
+        data = _LOWER[texts.data]
+        letters = np.append(np.flatnonzero(_IN_TERM[data]), len(data))
+        starts, last = letters[np.searchsorted(letters, starts)], letters[np.searchsorted(letters, ends) - 1]
+        some = starts < ends  # the rest have no term
+        doc, starts, ends = doc[some], starts[some], last[some] + 1
+        hashes = SpanHashes(BYTE_VALUES[data]).of(starts, ends)
+        self.parts.append((data, hashes, doc, (starts + self.size).astype(np.int32), (ends - starts).astype(np.int32)))
+        self.size += len(data)
         self.rows += len(texts)
 
     def factors(self) -> Iterator[pa.RecordBatch]:
@@ -95,7 +105,7 @@ class _Slice:
 
 
 def _factorized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    first = TaskContext.get().partitionId() << 10
+    first = TaskContext.get().partitionId() * SLICES_IN_PARTITION
     held = _Slice(first)
     for batch in batches:
         for block in chunks(iter([batch]), "text"):
@@ -103,51 +113,64 @@ def _factorized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if held.size >= SLICE_BYTES:
                 yield from held.factors()
                 held = _Slice(held.number + 1)
-                if held.number >= first + (1 << 10):
+                if held.number >= first + SLICES_IN_PARTITION:
                     raise ValueError("a partition has over 30 GB of text: deal the documents to more")
     if held.parts:
         yield from held.factors()
 
 
 def _slice_counts(entries: pa.Table, terms: pa.Table) -> pa.Table:
-    """Occurrences and documents of every term in each source of a slice."""
+    """Occurrences and documents of every term in each source of a few slices."""
     found = pc.dictionary_encode(terms.column("term").combine_chunks())
-    names, code, number = found.dictionary, found.indices.to_numpy(), terms.column("place").to_numpy() & 0xFFFFFFFF
-    order = np.argsort(number, kind="stable")
-    code, number = code[order].astype(np.int64), number[order]
+    names, code, place = found.dictionary, found.indices.to_numpy().astype(np.int64), terms.column("place").to_numpy()
+    order = np.argsort(place, kind="stable")
+    code, place = code[order], place[order]
+    groups: dict[tuple[str, str], list[dict]] = {}
+    for row in entries.select(["slice", "lang", "source", "entries"]).to_pylist():
+        groups.setdefault((row["lang"], row["source"]), []).append(row)
     out = []
-    for row in entries.select(["lang", "source", "entries"]).to_pylist():
-        chunk, doc, count = _unpacked(row["entries"])
-        low, high = np.searchsorted(number, chunk, "left"), np.searchsorted(number, chunk, "right")
-        each = np.repeat(np.arange(len(chunk)), high - low)  # an entry for every term of the chunk
-        at = np.repeat(high - np.cumsum(high - low), high - low) + np.arange(len(each))
-        term = code[at]
-        occurrences = np.bincount(term, weights=count[each], minlength=len(names)).astype(np.int64)
-        documents = np.bincount(np.unique(term << 32 | doc[each]) >> 32, minlength=len(names))
+    for (lang, source), rows in groups.items():
+        occurrences, documents = np.zeros((2, len(names)), dtype=np.int64)
+        for row in rows:
+            number, doc, count = _unpacked(row["entries"])
+            own = (row["slice"] << 32) + number
+            low, high = np.searchsorted(place, own, "left"), np.searchsorted(place, own, "right")
+            each = np.repeat(np.arange(len(own)), high - low)  # an entry for every term of the chunk
+            term = code[np.repeat(high - np.cumsum(high - low), high - low) + np.arange(len(each))]
+            occurrences += np.bincount(term, weights=count[each], minlength=len(names)).astype(np.int64)
+            documents += np.bincount(np.unique(term << 32 | doc[each]) >> 32, minlength=len(names))
         seen = np.flatnonzero(documents)
         out.append(pa.table({
-            "lang": pa.array([row["lang"]] * len(seen), pa.string()), "source": pa.array([row["source"]] * len(seen), pa.string()),
-            "term": names.take(pa.array(seen)), "occurrences": occurrences[seen], "documents": documents[seen].astype(np.int64)}))
+            "lang": pa.array([lang] * len(seen), pa.string()), "source": pa.array([source] * len(seen), pa.string()),
+            "term": names.take(pa.array(seen)), "occurrences": occurrences[seen], "documents": documents[seen]}))
     kind = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("occurrences", pa.int64()), ("documents", pa.int64())])
     return pa.concat_tables(out) if out else kind.empty_table()
 
 
-def term_counts(docs: DataFrame, min_documents: int) -> DataFrame:
-    """(lang, source, term, occurrences, documents) over whole texts; null values read as ''.
-
-    Terms that no ``min_documents`` documents can hold may be left out.
-    """
+def frequent_terms(docs: DataFrame, min_documents: int) -> DataFrame:
+    """(lang, source, term, occurrences, in_lang) of the terms in ``min_documents`` documents of their
+    language or more, over whole texts; null values read as ''."""
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in (*GROUP, "text")])
     factors = stored(texts.mapInArrow(_factorized, _FACTORS), "chunk-factors")
     dictionary = factors.where("chunk is not null").select("place", "chunk", "documents")
-    found = F.regexp_extract_all(F.translate("chunk", _UPPER, _LOWER), F.lit(TERM), F.lit(0))
-    terms = dictionary.groupBy("chunk").agg(F.sum("documents").alias("most")).select("chunk", "most", F.explode(found).alias("term"))
+    found = F.explode(F.regexp_extract_all("chunk", F.lit(TERM), F.lit(0))).alias("term")
+    terms = dictionary.groupBy("chunk").agg(F.sum("documents").alias("most")).select("chunk", "most", found)
     # A term is in no more documents than all its chunks together.
     useful = terms.withColumn("most", F.sum("most").over(Window.partitionBy("term"))).where(F.col("most") >= min_documents)
     in_slices = dictionary.select("place", "chunk").join(useful.select("chunk", "term"), "chunk").select("place", "term")
     entries = factors.where("entries is not null").select("slice", *GROUP, "entries")
-    counted = entries.groupBy("slice").cogroup(in_slices.groupBy(F.shiftright("place", 32).cast("int").alias("slice"))).applyInArrow(_slice_counts, _COUNTS)
-    return counted.groupBy(*GROUP, "term").agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
+
+    def together(number) -> list:  # the n-th slices of some successive partitions
+        return [F.floor(number / (SLICES_TOGETHER * SLICES_IN_PARTITION)).alias("partitions"), (number % SLICES_IN_PARTITION).alias("n")]
+
+    counted = entries.groupBy(*together(F.col("slice").cast("bigint"))).cogroup(in_slices.groupBy(*together(F.shiftright("place", 32)))) \
+        .applyInArrow(_slice_counts, _COUNTS)
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Dealt by term alone, so that its sources and its language are added up in the same task.
+    summed = counted.repartition(parts, "lang", "term").groupBy(*GROUP, "term").agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
+    of_lang = Window.partitionBy("lang", "term")
+    return summed.withColumns({"in_lang": F.sum("occurrences").over(of_lang), "documents": F.sum("documents").over(of_lang)}) \
+        .where(F.col("documents") >= min_documents).drop("documents")
 
 
 def _share(count: str, total: str, terms: str):
@@ -203,11 +226,8 @@ def source_divergence(docs: DataFrame, min_documents: int = 30, top_terms: int =
     lang, source and text read as '', repeated rows count each time, extra columns are ignored. A
     language without terms has pairs of value 0, and an empty table gives an empty result.
     """
-    counts = stored(term_counts(docs, min_documents), "term-counts")
-    kept = counts.groupBy("lang", "term").agg(F.sum("occurrences").alias("in_lang"), F.sum("documents").alias("documents")) \
-        .where(F.col("documents") >= min_documents).drop("documents")
-    sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms"), F.sum("in_lang").alias("lang_total"))
-    seen = stored(counts.join(kept, ["lang", "term"]), "kept-terms")
+    seen = stored(frequent_terms(docs, min_documents), "frequent-terms")
+    sizes = seen.select("lang", "term", "in_lang").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n_terms"), F.sum("in_lang").alias("lang_total"))
     totals = seen.groupBy(*GROUP).agg(F.sum("occurrences").alias("total"))
     every = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in GROUP]).distinct()
     groups = stored(

@@ -258,3 +258,52 @@ def horizon_tables(panel: DataFrame, specs: tuple[HorizonSpec, ...] = STANDARD_H
         "month",
         *[F.col(f"h.{c}").alias(c) for c in HORIZON_COLUMNS[4:]],
     )
+
+
+def _finished(c: str, total: Column, missing: Column, covered: Column) -> Column:
+    """A predictor or label from its exact total over the covered days; null if a daily value is."""
+    value = total
+    if c in MEAN_FEATURES:
+        value = total.cast("double") / covered.cast("double")
+    elif c in DOUBLE_FEATURES or c == LABEL:
+        value = total.cast("double")
+    return F.when(missing == 0, value).alias(c)
+
+
+def month_rows(partials: DataFrame, observe_days: int = 14, finished: bool = True) -> DataFrame:
+    """A row per channel and month that the channel has in full, whatever other months it misses.
+
+    Predictors cover the first ``observe_days`` days, the label the month; ``revenue_to_date`` is the
+    revenue of the observed days. With ``finished=False`` those days suffice, and the label covers
+    the days received so far. ``partials`` must observe as many days (:func:`monthly_partials`).
+    """
+    first = F.make_date(F.col("year"), F.col("month"), F.lit(1))
+    enough = F.col("days__m") == days_in_month(first) if finished else F.col("days__o") == observe_days
+    return partials.where(enough).select(
+        "channel_id",
+        first.alias("window_start"),
+        "year",
+        "month",
+        *[_finished(c, F.col(f"{c}__o"), F.col(f"{c}__on"), F.col("days__o")) for c in FEATURES],
+        _finished(LABEL, F.col(f"{LABEL}__m"), F.col(f"{LABEL}__mn"), F.col("days__m")),
+        F.when(F.col(f"{LABEL}__on") == 0, F.col(f"{LABEL}__o").cast("double")).alias("revenue_to_date"),
+    )
+
+
+def window_rows(partials: DataFrame, start: str, spec: HorizonSpec) -> DataFrame:
+    """The row of every channel that has each day of the one window of ``spec`` starting at ``start``
+    (first day of a month); days outside the window don't matter."""
+    first = F.lit(start).cast("date")
+    offset = month_index(F.col("year"), F.col("month")) - month_index(F.year(first), F.month(first))
+    observed = offset < spec.feature_months
+    columns = [(c, F.when(observed, F.col(f"{c}__m")), F.when(observed, F.col(f"{c}__mn"))) for c in FEATURES]
+    columns.append((LABEL, F.col(f"{LABEL}__m"), F.col(f"{LABEL}__mn")))
+    sums = [F.sum("days__m").alias("_days"), F.sum(F.when(observed, F.col("days__m"))).alias("_observed")]
+    for c, total, missing in columns:
+        sums += [F.sum(total).alias(f"{c}__t"), F.sum(missing).alias(f"{c}__n")]
+    totals = partials.where((offset >= 0) & (offset < spec.label_months)).groupBy("channel_id").agg(*sums)
+    return totals.where(F.col("_days") == F.datediff(F.add_months(first, spec.label_months), first)).select(
+        "channel_id",
+        first.alias("window_start"),
+        *[_finished(c, F.col(f"{c}__t"), F.col(f"{c}__n"), F.col("_observed")) for c, _, _ in columns],
+    )

@@ -133,6 +133,13 @@ def clean_panel(raw: DataFrame, lost_sign: int = 1) -> DataFrame:
     return panel_from_versions(resolve_versions(parse_rows(raw)), lost_sign=lost_sign)
 
 
+def unreadable_rows(parsed: DataFrame) -> DataFrame:
+    """Delivered rows whose date text is not a real date, with that reason."""
+    return parsed.where(F.col("date").isNull()).select(
+        "channel_id", "datestamp", "received_at", F.lit("unreadable_date").alias("reason")
+    )
+
+
 def quarantined_rows(raw: DataFrame) -> DataFrame:
     """Delivered rows the clean panel leaves out for a fault, with the reason.
 
@@ -141,9 +148,6 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
     later delivery merely superseded are not faults and are not listed.
     """
     parsed = parse_rows(raw)
-    unreadable = parsed.where(F.col("date").isNull()).select(
-        "channel_id", "datestamp", "received_at", F.lit("unreadable_date").alias("reason")
-    )
     conflicts = (
         resolve_versions(parsed)
         .where(~F.col("resolved"))
@@ -156,4 +160,4 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
     conflicting = parsed.join(conflicts, ["channel_key", "date", "received_at"], "left_semi").select(
         "channel_id", "datestamp", "received_at", F.lit("conflicting_restatement").alias("reason")
     )
-    return unreadable.unionByName(conflicting)
+    return unreadable_rows(parsed).unionByName(conflicting)

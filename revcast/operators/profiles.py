@@ -20,6 +20,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revcast.operators.ordering import with_position
+
+
 def _values(df: DataFrame, col: str) -> DataFrame:
     return df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
 
@@ -230,3 +233,25 @@ def pearson_matrix(df: DataFrame, cols: list[str]) -> list[tuple[str, str, float
             r = ss[(a, b)] / math.sqrt(ss[(a, a)] * ss[(b, b)])
             out[(a, b)] = out[(b, a)] = max(-1.0, min(1.0, r))
     return [(a, b, out[(a, b)]) for a in cols for b in cols]
+
+
+def grouped_quantiles(df: DataFrame, group: str, col: str, probs: list[float]) -> DataFrame:
+    """(group, p, q): exact type-7 quantiles of the non-null values of every group, all from one
+    distributed sort. ``df`` has few groups: a row per group and probability reaches every task."""
+    x = df.select(F.col(group).alias("g"), F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
+    placed = with_position(x, ["g", "x"])
+    ranks = []
+    for r in placed.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.min("position").alias("first")).collect():
+        for p in probs:
+            low, high, weight = type7_ranks(r["n"], p)
+            ranks.append((r["g"], p, float(weight), r["first"] + low - 1, r["first"] + high - 1))
+    kind = f"g {df.schema[group].dataType.simpleString()}, p double, weight double, low bigint, high bigint"
+    wanted = df.sparkSession.createDataFrame(ranks, kind)
+    places = wanted.select("g", "p", "weight", "low", "high", F.explode(F.array_distinct(F.array("low", "high"))).alias("position"))
+    found = placed.select("position", "x").join(F.broadcast(places), "position").groupBy("g", "p").agg(
+        F.max(F.when(F.col("position") == F.col("low"), F.col("x"))).alias("a"),
+        F.max(F.when(F.col("position") == F.col("high"), F.col("x"))).alias("b"),
+        F.first("weight").alias("weight"),
+    )
+    between = F.col("a") + F.col("weight") * (F.col("b") - F.col("a"))
+    return found.select(F.col("g").alias(group), "p", F.when((F.col("weight") == 0) | (F.col("a") == F.col("b")), F.col("a")).otherwise(between).alias("q"))

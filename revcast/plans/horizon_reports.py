@@ -6,7 +6,7 @@ channel-month partials (see :mod:`revcast.operators.horizons`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revcast.functions.dates import log_revenue as ln_revenue
@@ -224,3 +224,22 @@ LOG_REVENUE_SQL = (
     f"WITH {S.TRAINING_COMPLETE_CTES},\n{S.HORIZON_14D_1M_CTE}\n"
     f"SELECT channel_id, window_start, gross_revenue, {S.log_sql('gross_revenue')} AS log_gross_revenue FROM h14"
 )
+
+
+def channel_revenue_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Each complete channel's monthly revenue beside that of the calendar month before."""
+    months = horizon_label(spark, tables)
+    by_channel = Window.partitionBy("channel_id").orderBy("window_start")
+    follows = F.lag("window_start").over(by_channel) == F.add_months("window_start", -1)
+    previous = F.when(follows, F.lag(LABEL).over(by_channel))
+    change = F.col(LABEL) - F.col("previous_revenue")
+    return months.select("channel_id", "window_start", LABEL, previous.alias("previous_revenue")).select(
+        "*", change.alias("change"), F.when(F.col("previous_revenue") > 0, change / F.col("previous_revenue")).alias("change_ratio")
+    )
+
+
+CHANNEL_REVENUE_TREND_SQL = f"""SELECT m.channel_id, m.window_start, m.gross_revenue, p.gross_revenue AS previous_revenue,
+  m.gross_revenue - p.gross_revenue AS change,
+  CASE WHEN p.gross_revenue > 0 THEN (m.gross_revenue - p.gross_revenue) / p.gross_revenue END AS change_ratio
+FROM ({HORIZON_LABEL_SQL}) m LEFT JOIN ({HORIZON_LABEL_SQL}) p
+  ON p.channel_id = m.channel_id AND p.window_start = m.window_start - INTERVAL 1 MONTH"""

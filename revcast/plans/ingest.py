@@ -16,7 +16,8 @@ from revcast.functions.dates import normalize_date, strip_text, playback_cpm
 from revcast.plans import sql_fragments as S
 from revcast.schema import EXTRACT_NAMES
 from revcast.sources.extracts import Extracts
-from revcast.sources.tables import write_table
+from revcast.session import work_dir
+from revcast.sources.tables import replace_table, write_table
 
 
 def scan_csv(spark: SparkSession, tables: str) -> DataFrame:
@@ -64,9 +65,12 @@ def union_by_position(spark: SparkSession, tables: str) -> DataFrame:
 UNION_BY_POSITION_SQL = S.TRAINING_RAW_SQL
 
 
-def ingest_daily_extracts(spark: SparkSession, tables: str) -> DataFrame:
-    """Write every delivered training row (tagged ``early`` or ``main``) to one raw table."""
-    return write_table(Extracts(spark, tables).training(tag=True), "raw_training")
+def ingest_daily_extracts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write every delivered training row (tagged ``early`` or ``main``) to one raw table.
+
+    The table lies at ``output`` (default: a new folder); a rerun replaces it.
+    """
+    return replace_table(Extracts(spark, tables).training(tag=True), output or work_dir(spark, "raw_training"))
 
 
 INGEST_DAILY_EXTRACTS_SQL = (

@@ -6,6 +6,8 @@ Training tables are assembled once per job and checkpointed, then every fold fit
 from __future__ import annotations
 
 import statistics
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.ml.feature import VectorAssembler
 
 from revcast.operators import folds as FO
+from revcast.operators import horizons as H
 from revcast.operators import models as M
+from revcast.operators import profiles as P
 from revcast.plans import horizon_reports as HR
 from revcast.plans import profiling as PF
 from revcast.plans import validation as VA
-from revcast.plans.pipeline import materialized
+from revcast.plans.pipeline import materialized, training_panel
 from revcast.operators.ordering import with_position
 from revcast.schema import FEATURES
-from revcast.sources.tables import is_complete, write_table
+from revcast.session import work_dir
+from revcast.sources.tables import stage as written_stage
+from revcast.sources.tables import write_table
 
 FOLD_IDS = list(range(1, VA.FOLDS + 1))
 
@@ -96,20 +102,52 @@ def feature_importance(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double, permutation_increase double")
 
 
-def predict(spark: SparkSession, tables: str) -> DataFrame:
-    """Out-of-fold forest predictions for every trimmed, usable 14-day row."""
-    data = trimmed_training(spark, tables)
-    results = M.forest_folds(data, FOLD_IDS)
+def out_of_fold(data: DataFrame) -> DataFrame:
+    """Every row of a folded table, scored by the forest that was fitted without its fold."""
     scored = [
         r.model.transform(data.where(F.col("fold") == r.fold)).select(
             *VA.KEY, "fold", F.col("label").alias("gross_revenue"), "prediction"
         )
-        for r in results
+        for r in M.forest_folds(data, FOLD_IDS)
     ]
-    out = scored[0]
-    for s in scored[1:]:
-        out = out.unionByName(s)
-    return out
+    return reduce(DataFrame.unionByName, scored)
+
+
+def predict(spark: SparkSession, tables: str) -> DataFrame:
+    """Out-of-fold forest predictions for every trimmed, usable 14-day row."""
+    return out_of_fold(trimmed_training(spark, tables))
+
+
+def fold_error_by_stratum(spark: SparkSession, tables: str, strata: int = 10) -> DataFrame:
+    """Out-of-fold forest error per revenue decile, for the raw and the trimmed table.
+
+    Deciles are cut over the raw rows and hold for both variants; equal revenues share one. A revenue
+    is in decile 1 + floor(10 k / n) if k of the n rows earn less, which nine order statistics tell,
+    so no task ranks all rows.
+    """
+    variants = variant_tables(spark, tables)
+    n = variants["raw"].count()
+    ranks = [-(-d * n // strata) for d in range(1, strata)]
+    cuts = P.order_statistics(variants["raw"], "label", ranks, n) if n else {}
+    above = [F.when(F.col("gross_revenue") > cuts[k], 1).otherwise(0) for k in ranks if k in cuts]
+    scored = reduce(DataFrame.unionByName, [out_of_fold(t).withColumn("variant", F.lit(v)) for v, t in variants.items()])
+    return scored.withColumn("decile", (F.lit(1) + sum(above, F.lit(0))).cast("int")).groupBy("variant", "decile").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("gross_revenue").alias("min_revenue"),
+        F.max("gross_revenue").alias("max_revenue"),
+        F.sqrt(F.avg(F.pow(F.col("gross_revenue") - F.col("prediction"), 2))).alias("rmse"),
+    )
+
+
+def forest_bin_comparison(spark: SparkSession, tables: str, bins: tuple[int, ...] = (32, 50)) -> DataFrame:
+    """Fold errors of the forest on the untrimmed 14-day table at several numbers of bins per feature."""
+    data = folded_vectors(PF.table_14d(spark, tables))
+    rows = [
+        (b, r.fold, r.train_rows, r.test_rows, r.rmse)
+        for b in bins
+        for r in M.forest_folds(data, FOLD_IDS, replace(M.FOREST, max_bins=b))
+    ]
+    return spark.createDataFrame(rows, "max_bins int, fold int, train_rows bigint, test_rows bigint, rmse double")
 
 
 def rf_cross_validate(spark: SparkSession, tables: str) -> DataFrame:
@@ -237,41 +275,35 @@ def horizon_models_2m_4m(spark: SparkSession, tables: str) -> DataFrame:
     return _horizon_forest(spark, HR.horizon_2m_4m(spark, tables))
 
 
+def projected(model, table: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of ``table`` with the model's ``prediction``; trees treat a null predictor
+    as a large value, so every row gets one."""
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
+    prepared = table.select(*keep, *[F.col(c).cast("double") for c in FEATURES])
+    return model.transform(assembler.transform(prepared)).select(*keep, "prediction")
+
+
 def score_holdout(spark: SparkSession, tables: str) -> DataFrame:
     """January 2017 revenue projected from each complete channel's first 14 January days by a
     forest trained on the trimmed May-December table; actual beside predicted, written out."""
     model = M.fit_forest(trimmed_training(spark, tables))
-    hold = HR.holdout_horizon(spark, tables)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    prepared = hold.select("channel_id", "window_start", "gross_revenue", *[F.col(c).cast("double") for c in FEATURES])
-    scored = model.transform(assembler.transform(prepared)).select(
-        "channel_id", "window_start", "gross_revenue", "prediction"
-    )
+    scored = projected(model, HR.holdout_horizon(spark, tables), ["channel_id", "window_start", "gross_revenue"])
     return write_table(scored, "holdout_predictions")
 
 
-STAGES = ("clean_panel", "horizon_tables", "trimmed_training", "folds", "fold_metrics")
-
-
 def run_projection(spark: SparkSession, tables: str, output: str) -> DataFrame:
     """From raw extracts to cross-validated fold errors, writing every stage under ``output``.
 
-    Stages: clean panel, horizon tables, trimmed training table, fold assignments and fold
-    metrics. A stage whose folder is complete is read back instead of recomputed, so a stopped
-    run restarts from the last completed stage.
+    Stages: clean panel, one table per horizon, trimmed training table, fold assignments and fold
+    metrics. A stage that an earlier run completed is read back instead of recomputed, and one that
+    it left half written is written anew, so a stopped run restarts from the last completed stage.
     """
-    from revcast.operators import horizons as H
-    from revcast.plans.pipeline import training_panel
 
     def stage(name: str, build) -> DataFrame:
-        path = output.rstrip("/") + "/" + name
-        if not is_complete(spark, path):
-            build().write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
+        return written_stage(spark, f"{output.rstrip('/')}/{name}", build)
 
     panel = stage("clean_panel", lambda: training_panel(spark, tables))
-    horizons = stage("horizon_tables", lambda: H.horizon_tables(panel))
-    h14 = horizons.where(F.col("horizon") == "14d_1m").drop("horizon")
+    h14, *_ = [stage(f"horizon_{s.name}", lambda s=s: H.horizon_table(panel, s)) for s in H.STANDARD_HORIZONS]
     trimmed = stage("trimmed_training", lambda: PF.trim_table(h14))
     variants = {"raw": h14, "trimmed": trimmed}
 
@@ -294,8 +326,6 @@ def run_projection(spark: SparkSession, tables: str, output: str) -> DataFrame:
     return stage("fold_metrics", metrics)
 
 
-def revenue_projection_end_to_end(spark: SparkSession, tables: str) -> DataFrame:
-    """The whole projection run into a new output folder; returns the fold errors."""
-    from revcast.session import work_dir
-
-    return run_projection(spark, tables, work_dir(spark, "projection"))
+def revenue_projection_end_to_end(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The whole projection run into ``output`` (default: a new folder); returns the fold errors."""
+    return run_projection(spark, tables, output or work_dir(spark, "projection"))

@@ -27,6 +27,7 @@ from revcast.operators.panel import (
     parse_rows,
     quarantined_rows,
     resolve_versions,
+    unreadable_rows,
     version_contributions,
     version_state,
     versions_from_state,
@@ -35,16 +36,23 @@ from revcast.plans import sql_fragments as S
 from revcast.plans.pipeline import complete_channels, complete_panel, stored_panel, training_panel, training_rows
 from revcast.schema import PANEL_COLUMNS
 from revcast.sources.extracts import Extracts
-from revcast.sources.tables import write_table
+from revcast.session import work_dir
+from revcast.sources.tables import replace_table, stage
 
 # ---------------------------------------------------------------------------------------------
 # Clean panel and its faults
 
 
-def build_clean_panel(spark: SparkSession, tables: str) -> DataFrame:
+def build_clean_panel(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Write and return the clean daily panel of the training extracts (one row per channel and
-    date, latest delivery wins, conflicts and unreadable dates left out)."""
-    return write_table(training_panel(spark, tables), "clean_panel")
+    date, latest delivery wins, conflicts and unreadable dates left out).
+
+    The tables ``clean_panel`` and ``quarantine`` (the rows left out for a fault, with the reason)
+    lie under ``output`` (default: a new folder); a rerun replaces both.
+    """
+    root = output or work_dir(spark, "panel")
+    replace_table(quarantined_rows(training_rows(spark, tables)), f"{root}/quarantine")
+    return replace_table(training_panel(spark, tables), f"{root}/clean_panel")
 
 
 BUILD_CLEAN_PANEL_SQL = f"WITH {S.TRAINING_PANEL_CTES}\nSELECT * FROM panel"
@@ -565,18 +573,21 @@ def merge_delivery(state: DataFrame, delivery: DataFrame) -> DataFrame:
     return merge_version_state(state.unionByName(contrib))
 
 
-def merge_restated_extract(spark: SparkSession, tables: str) -> DataFrame:
+def merge_restated_extract(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Build the panel state from the early extract, write it, then upsert the later deliveries
     (new months, late rows, restatements) and rewrite the panel.
 
-    Each state is written to its own folder before the next step reads it, so a stopped run
-    resumes from the last written state without losing or doubling rows.
+    The tables ``early_state``, ``merged_state``, ``quarantine`` (rows with unreadable dates) and
+    ``clean_panel`` lie under ``output`` (default: a new folder). A run that was stopped resumes after
+    the last table it completed, without losing or doubling rows.
     """
     ex = Extracts(spark, tables)
-    initial = write_table(version_state(parse_rows(ex.early())), "panel_state")
-    merged = write_table(merge_delivery(initial, ex.main()), "panel_state")
-    panel = panel_from_versions(versions_from_state(merged))
-    return write_table(panel, "clean_panel").select(*PANEL_COLUMNS)
+    root = output or work_dir(spark, "merged_panel")
+    initial = stage(spark, f"{root}/early_state", lambda: version_state(parse_rows(ex.early())))
+    merged = stage(spark, f"{root}/merged_state", lambda: merge_delivery(initial, ex.main()))
+    stage(spark, f"{root}/quarantine", lambda: unreadable_rows(parse_rows(training_rows(spark, tables))))
+    panel = stage(spark, f"{root}/clean_panel", lambda: panel_from_versions(versions_from_state(merged)))
+    return panel.select(*PANEL_COLUMNS)
 
 
 MERGE_RESTATED_EXTRACT_SQL = BUILD_CLEAN_PANEL_SQL

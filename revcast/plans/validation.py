@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,9 @@ from revcast.operators import folds as FO
 from revcast.operators import profiles as P
 from revcast.plans import profiling as PF
 from revcast.plans import sql_fragments as S
+from revcast.plans.horizon_reports import HOLDOUT_HORIZON_14D_1M_SQL, holdout_horizon
 from revcast.plans.pipeline import materialized
+from revcast.plans.profiling import TRIM_BY_QUANTILE_SQL
 from revcast.schema import FEATURES, LABEL
 
 KEY = ["channel_id", "window_start"]
@@ -155,3 +159,66 @@ SELECT CAST(b.fold AS INTEGER) AS fold, b.lower, b.upper,
        (SELECT count(*) FROM per_fold pf WHERE pf.fold = b.fold AND pf.x >= b.lower AND pf.x <= b.upper) AS train_rows,
        (SELECT count(*) FROM folded f WHERE f.fold = b.fold) AS test_rows
 FROM b"""
+
+
+DRIFT_GRID = [round(i * 0.05, 2) for i in range(21)]
+
+
+def horizon_drift(training: DataFrame, holdout: DataFrame, probs: list[float] = DRIFT_GRID) -> DataFrame:
+    """Per predictor and probability: the quantiles of both tables, and how many holdout values lie
+    below and above the training quantile. Values within a billionth of it count as equal."""
+    def long(table: DataFrame) -> DataFrame:
+        doubles = table.select(*[F.col(c).cast("double").alias(c) for c in FEATURES])
+        return doubles.unpivot([], FEATURES, "feature", "x").where(F.col("x").isNotNull())
+
+    values = materialized(long(holdout))
+    fitted = materialized(P.grouped_quantiles(long(training), "feature", "x", probs))
+    seen = P.grouped_quantiles(values, "feature", "x", probs)
+    q = F.col("training_q")
+    slack = 1e-9 * F.greatest(F.lit(1.0), F.abs(q))
+    # One threshold per predictor and probability: a few hundred rows.
+    thresholds = F.broadcast(fitted.withColumnRenamed("q", "training_q"))
+    outside = values.join(thresholds, "feature").groupBy("feature", "p").agg(
+        F.count_if(F.col("x") < q - slack).alias("holdout_below"), F.count_if(F.col("x") > q + slack).alias("holdout_above"))
+    grid = training.sparkSession.createDataFrame([(c, p) for c in FEATURES for p in probs], "feature string, p double")
+    both = reduce(lambda a, b: a.join(b, ["feature", "p"], "left"), [
+        grid, fitted.withColumnRenamed("q", "training_q"), seen.withColumnRenamed("q", "holdout_q"), outside])
+    return both.fillna(0, ["holdout_below", "holdout_above"])
+
+
+def horizon_drift_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Predictors of January 2017 against those of the rows that the models were fitted on."""
+    return horizon_drift(usable_rows(PF.trimmed_14d(spark, tables)), holdout_horizon(spark, tables))
+
+
+_DRIFT_P = ", ".join(f"CAST('{p}' AS DECIMAL(8,4))" for p in DRIFT_GRID)
+
+
+def _long_sql(source: str) -> str:
+    return " UNION ALL ".join(f"SELECT '{c}' AS feature, CAST({c} AS DOUBLE) AS x FROM {source} WHERE {c} IS NOT NULL" for c in FEATURES)
+
+
+def _quantiles_sql(values: str, out: str) -> str:
+    """CTEs ending in ``out`` (feature, p, q): type-7 quantiles of x per feature of CTE ``values``."""
+    return f"""{out}_ranked AS (SELECT *, row_number() OVER (PARTITION BY feature ORDER BY x) AS rn FROM {values}),
+{out}_pos AS (
+  SELECT feature, p, n, 1 + (n - 1) * p AS r, CAST(floor(1 + (n - 1) * p) AS BIGINT) AS k
+  FROM (SELECT feature, count(*) AS n FROM {values} GROUP BY feature), ps),
+{out} AS (
+  SELECT pos.feature, pos.p, lo.x + CAST(pos.r - pos.k AS DOUBLE) * (hi.x - lo.x) AS q FROM {out}_pos pos
+  JOIN {out}_ranked lo ON lo.feature = pos.feature AND lo.rn = pos.k
+  JOIN {out}_ranked hi ON hi.feature = pos.feature AND hi.rn = least(pos.k + 1, pos.n))"""
+
+
+HORIZON_DRIFT_REPORT_SQL = f"""WITH t AS MATERIALIZED (SELECT * FROM ({TRIM_BY_QUANTILE_SQL}) WHERE {_USABLE_SQL}),
+h AS MATERIALIZED (SELECT * FROM ({HOLDOUT_HORIZON_14D_1M_SQL})),
+tv AS ({_long_sql("t")}), hv AS ({_long_sql("h")}),
+grid AS (SELECT unnest([{", ".join(f"'{c}'" for c in FEATURES)}]) AS feature), ps AS (SELECT unnest([{_DRIFT_P}]) AS p),
+{_quantiles_sql("tv", "tq")},
+{_quantiles_sql("hv", "hq")}
+SELECT grid.feature, CAST(ps.p AS DOUBLE) AS p, any_value(tq.q) AS training_q, any_value(hq.q) AS holdout_q,
+  count_if(x < tq.q - 1e-9 * greatest(1.0, abs(tq.q))) AS holdout_below,
+  count_if(x > tq.q + 1e-9 * greatest(1.0, abs(tq.q))) AS holdout_above
+FROM grid CROSS JOIN ps LEFT JOIN tq ON tq.feature = grid.feature AND tq.p = ps.p
+LEFT JOIN hq ON hq.feature = grid.feature AND hq.p = ps.p LEFT JOIN hv ON hv.feature = grid.feature
+GROUP BY grid.feature, ps.p"""

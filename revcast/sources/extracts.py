@@ -23,9 +23,14 @@ from revcast.schema import (
 MAIN = "channel_report"
 EARLY = "channel_report_early"
 HOLDOUT = "holdout_report"
+HOLDOUT_FEB = "holdout_report_feb"
 OWNERS = "content_owner"
 
 
+#: Stands for an empty text while a CSV file is read; no delivered text holds a null character.
+_EMPTY_TEXT = "\0empty"
+
+
 class SchemaMismatch(ValueError):
     """A delivered table does not have the declared columns and types."""
 
@@ -69,7 +74,9 @@ def read_csv_extract(
     """Read CSV extracts against the declared schema.
 
     Headed files must carry exactly the declared names (checked against the header); headerless
-    files take the positional names ``V1``..``V28``. Malformed values fail the read.
+    files take the positional names ``V1``..``V28``. Malformed values and rows with a missing or
+    extra value fail the read. Texts may be quoted and hold quotes (doubled), commas and line
+    breaks; an unquoted empty value is null and a quoted one an empty text.
     """
     declared = schema or (EXTRACT_SCHEMA if header else POSITIONAL_SCHEMA)
     reader = (
@@ -77,10 +84,15 @@ def read_csv_extract(
         .option("header", header)
         .option("mode", "FAILFAST")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("emptyValue", _EMPTY_TEXT)  # Spark would read it as null
     )
     if header:
         reader = reader.option("enforceSchema", False)
-    return reader.csv(paths)
+    rows = reader.csv(paths)
+    texts = [f.name for f in declared.fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})
 
 
 def name_by_position(df: DataFrame, names: list[str]) -> DataFrame:
@@ -118,6 +130,16 @@ class Extracts:
             self.spark, table_path(self.base, HOLDOUT), EXTRACT_SCHEMA, HOLDOUT
         )
 
+    def holdout_feb(self) -> DataFrame:
+        """The second holdout extract, which also re-sends some January days."""
+        return read_parquet_table(
+            self.spark, table_path(self.base, HOLDOUT_FEB), EXTRACT_SCHEMA, HOLDOUT_FEB
+        )
+
+    def everything(self) -> DataFrame:
+        """Every delivered row of the training and holdout extracts."""
+        return self.training().unionByName(self.holdout()).unionByName(self.holdout_feb())
+
     def owners(self) -> DataFrame:
         return read_parquet_table(
             self.spark, table_path(self.base, OWNERS), CONTENT_OWNER_SCHEMA, OWNERS

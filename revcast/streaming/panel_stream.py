@@ -12,10 +12,13 @@ Why this survives restarts and replays without loss or double counting:
 * a batch writes into its own ``batch=<id>/attempt=<uuid>`` folder and never deletes anything; if
   a batch is replayed after a failure the replay adds a second copy, and because the state merge
   (latest delivery wins, conflicts detected by max/min of the versions) is idempotent, copies
-  change nothing;
+  change nothing; of quarantined rows, readers take one copy per batch;
 * late rows of any age and restatements simply contribute to their channel-day's state, whichever
   batch they arrive in.
 
+Every few batches the merged state is written as a snapshot. Readers start from the latest one and add
+only later batches, so a read doesn't slow down as the stream grows older.
+
 The panel and the horizon table are read from the merged state, so the result after the whole
 stream equals the batch build over the same rows, whatever the batch boundaries.
 """
@@ -35,7 +38,9 @@ from revcast.operators.panel import (
     version_contributions,
     versions_from_state,
 )
+from revcast.plans.projections import project_open_months
 from revcast.schema import EXTRACT_NAMES, EXTRACT_SCHEMA, POSITIONAL_SCHEMA
+from revcast.sources.tables import latest_version, replace_table
 
 
 def delivery_stream(
@@ -57,7 +62,13 @@ def delivery_stream(
     return early.unionByName(main)
 
 
-def _append_batch(state_dir: str, quarantine_dir: str):
+#: Batches between two snapshots of the merged state.
+SNAPSHOT_EVERY = 20
+
+
+def _append_batch(work: str, snapshot_every: int):
+    state_dir, quarantine_dir = f"{work}/state", f"{work}/quarantine"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
         parsed = parse_rows(batch).persist()
@@ -68,6 +79,8 @@ def _append_batch(state_dir: str, quarantine_dir: str):
             ).write.parquet(f"{quarantine_dir}/{attempt}")
         finally:
             parsed.unpersist()
+        if (batch_id + 1) % snapshot_every == 0:
+            replace_table(merge_version_state(_state(batch.sparkSession, work)), f"{work}/snapshots", number=batch_id)
 
     return handle
 
@@ -79,6 +92,7 @@ def run_panel_stream(
     work: str,
     files_per_batch: int = 1,
     until_caught_up: bool = True,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ):
     """Start (or resume) the panel stream with its checkpoint and state under ``work``.
 
@@ -87,7 +101,7 @@ def run_panel_stream(
     """
     rows = delivery_stream(spark, headed, positional, files_per_batch)
     writer = (
-        rows.writeStream.foreachBatch(_append_batch(f"{work}/state", f"{work}/quarantine"))
+        rows.writeStream.foreachBatch(_append_batch(work, snapshot_every))
         .option("checkpointLocation", f"{work}/checkpoint")
         .queryName(f"panel_stream_{uuid.uuid4().hex[:8]}")
     )
@@ -99,7 +113,14 @@ def run_panel_stream(
 
 
 def _state(spark: SparkSession, work: str) -> DataFrame:
-    return spark.read.parquet(f"{work}/state").select("channel_id", "datestamp", "hi", "lo")
+    """The latest snapshot with the state of the batches after it."""
+    columns = ["channel_id", "datestamp", "hi", "lo"]
+    batches = spark.read.parquet(f"{work}/state")
+    found = latest_version(spark, f"{work}/snapshots")
+    if found is None:
+        return batches.select(*columns)
+    number, path = found
+    return spark.read.parquet(path).select(*columns).unionByName(batches.where(F.col("batch") > number).select(*columns))
 
 
 def current_panel(spark: SparkSession, work: str) -> DataFrame:
@@ -115,5 +136,13 @@ def current_horizon_14d_1m(spark: SparkSession, work: str) -> DataFrame:
 
 
 def quarantined(spark: SparkSession, work: str) -> DataFrame:
-    """Rows with unreadable dates seen by the stream (each delivered row once per attempt)."""
-    return spark.read.parquet(f"{work}/quarantine").select("channel_id", "datestamp", "received_at", "reason")
+    """Rows with unreadable dates seen by the stream, each delivered row once."""
+    rows = spark.read.parquet(f"{work}/quarantine")
+    one = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return rows.join(one, ["batch", "attempt"], "left_semi").select("channel_id", "datestamp", "received_at", "reason")
+
+
+def current_projections(spark: SparkSession, work: str, model, first: str, last: str) -> DataFrame:
+    """Whole-month revenue by ``model`` for every channel-month between two dates whose first 14 days
+    have streamed in. A restated day changes its row when this is next read, and never adds one."""
+    return project_open_months(model, current_panel(spark, work), first, last)

@@ -5,8 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.functions import vector_to_array
+
 from revcast.operators import horizons as H
 from revcast.operators.panel import clean_panel
+from revcast.sources.tables import latest_version
 from revcast.streaming import panel_stream as PS
 from tests.helpers import BASE_TIME, days, extract_frame, extract_row
 
@@ -64,3 +67,34 @@ def test_rerun_without_new_files_changes_nothing(spark, tmp_path):
     before = _sorted(PS.current_panel(spark, work))
     PS.run_panel_stream(spark, landing, None, work)
     assert _sorted(PS.current_panel(spark, work)) == before
+
+
+def test_snapshots_and_replayed_batches_change_nothing(spark, tmp_path):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    for rows in _deliveries():
+        _write(spark, rows, landing)
+    PS.run_panel_stream(spark, landing, None, work, snapshot_every=2)
+    everything = extract_frame(spark, [r for b in _deliveries() for r in b])
+    assert latest_version(spark, f"{work}/snapshots")[0] == 1
+    PS._append_batch(work, 20)(everything, 2)  # as after a stop between the write and its checkpoint
+    PS._append_batch(work, 20)(everything, 2)
+    assert _sorted(PS.current_panel(spark, work)) == _sorted(clean_panel(everything))
+    assert len({r["datestamp"] for r in PS.quarantined(spark, work).collect()}) == PS.quarantined(spark, work).count() == 1
+
+
+def test_open_months_are_projected_and_restated(spark, tmp_path):
+    # A made-up model that doubles the views of the first 14 days.
+    class Doubling:
+        def transform(self, table):
+            return table.withColumn("prediction", vector_to_array("features")[0] * 2)
+
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    first = [extract_row("chA", d, 1.0) for d in days(MAY1, dt.date(2016, 5, 16))]
+    _write(spark, first + [extract_row("chB", d, 1.0) for d in days(MAY1, dt.date(2016, 5, 13))], landing)
+    PS.run_panel_stream(spark, landing, None, work)
+    projected = lambda: sorted(map(tuple, PS.current_projections(spark, work, Doubling(), "2016-05-01", "2016-05-31").collect()))
+    assert projected() == [("chA", MAY1, 14.0, 28.0)]
+    later = BASE_TIME + dt.timedelta(days=1)
+    _write(spark, [extract_row("chA", MAY1, 11.0, received=later), extract_row("chB", dt.date(2016, 5, 14), 1.0, received=later), first[3]], landing)
+    PS.run_panel_stream(spark, landing, None, work)
+    assert projected() == [("chA", MAY1, 24.0, 48.0), ("chB", MAY1, 14.0, 28.0)]

@@ -19,8 +19,6 @@ from revcast.llm.calibration import calibrate, labelled_sample, remainder, score
 
 BLOCK_BYTES = 512
 DICTIONARY_BYTES = 1 << 16
-#: Blocks taken from one text for a dictionary, so that long texts do not fill it alone.
-BLOCKS_PER_TEXT = 8
 
 
 def _blocks(data: bytes) -> list[bytes]:
@@ -68,13 +66,13 @@ class CompressedSizes:
                 100 * difference**2, 1000 / (len(data) + 1000)]
 
 
-def sampled_blocks(sample: DataFrame) -> dict[tuple[int, int], list[bytes]]:
-    """Blocks of the sampled texts by (half, label), evenly spaced within each text."""
+def sampled_blocks(sample: DataFrame, per_text: int) -> dict[tuple[int, int], list[bytes]]:
+    """At most ``per_text`` blocks of each sampled text by (half, label), evenly spaced within it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [_blocks(t.encode()) for t in batch.column("text").to_pylist()]
-            few = [b[:: max(1, -(-len(b) // BLOCKS_PER_TEXT))] for b in texts]
+            few = [b[:: max(1, -(-len(b) // per_text))] for b in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("half"), batch.column("label"), pa.array(few, pa.list_(pa.binary()))], names=["half", "label", "blocks"])
 
@@ -92,18 +90,20 @@ def quality_scores(
     held_out_fold: int = 2,
     threshold: float = 0.7,
     max_train_docs: int = 6_000,
+    blocks_per_text: int = 8,
     keep: tuple[str, ...] = ("doc_id",),
 ) -> DataFrame:
     """held_out, score and predicted for every document (doc_id, text), after its columns ``keep``.
 
     ``labels`` (doc_id, quality) are learned from only outside the held-out fold of ids, and from
-    about ``max_train_docs`` documents at most. Null and empty texts are scored as texts of length
+    about ``max_train_docs`` documents at most. Of each of them, at most ``blocks_per_text`` blocks of
+    512 bytes enter a dictionary, so that long texts do not fill it alone; every text is scored whole. Null and empty texts are scored as texts of length
     0. Repeated rows score alike. Without labels of both kinds every document gets the labels'
     share, and without any label it passes. Extra columns are ignored, and an empty table gives an empty result.
     """
     fold_of = remainder("doc_id", folds)
     sample = labelled_sample(docs, labels, "quality", fold_of != held_out_fold, max_train_docs)
-    blocks = sampled_blocks(sample)
+    blocks = sampled_blocks(sample, blocks_per_text)
 
     def learned(halves: tuple[int, ...]) -> CompressedSizes:
         return CompressedSizes(*(train_dictionary([b for h in halves for b in blocks.get((h, label), [])]) for label in (1, 0)))

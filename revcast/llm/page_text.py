@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 
 from revcast.llm.storage import stored
 
+_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|head)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    # A drawing may close itself, and one that is left open ends with its own tag.
+    rf"|<(?P<drawing>svg)\b{_ATTRIBUTES}(?:(?<=/)>|>(?:.*?</svg\s*>)?)"
+    r"|<(?P<raw>script|style|noscript|template|textarea|select|iframe|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>"
     r"|<[!?][^>]*>|[^<]+|<", re.I | re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q "
@@ -38,10 +41,12 @@ VOID = frozenset("area base col embed hr link meta param source track".split())
 ARTICLE = frozenset("article main".split())
 #: Elements whose text is never part of an article.
 ASIDE = frozenset("nav footer aside form button menu dialog".split())
+#: Parts of a whole page: a form around one of them holds the page, not fields.
+LANDMARKS = frozenset("article main nav header footer aside".split())
 #: Words for parts of a page other than its article, in class, id or role.
-_NEVER = r"ads?|adsense|advert[a-z]*|comments?|replies|disqus|respond|cookies?|consent"
+_NEVER = r"ads?|adsense|advert[a-z]*|comments?|replies|disqus|respond"
 #: Words that say the same as a rule, but are also given to what holds an article.
-_SELDOM = (r"sponsor[a-z]*|promo[a-z]*|banner|side-?bar|menu|nav[a-z]*|footer|notices?|share|social|related|newsletter|"
+_SELDOM = (r"cookies?|consent|sponsor[a-z]*|promo[a-z]*|banner|side-?bar|menu|nav[a-z]*|footer|notices?|share|social|related|newsletter|"
            r"subscri[a-z]*|popup|modal|breadcrumbs?|login|search|contentinfo|complementary")
 #: Words that go with them in one name, as in site-footer. Names with others, such as category-social, tell the topic.
 _WITH = (r"site|main|page|top|bottom|left|right|primary|secondary|global|header|mobile|sticky|list|area|section|form|box|"
@@ -60,6 +65,13 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
            "th": {"td", "th"}, "option": {"option"}}
 
 
+def _kind(attributes: str) -> str:
+    """Class, id and role of an element, without the numbers that tell pages of one kind apart."""
+    named = [(name.lower(), word) for name, *values in _NAMES.findall(attributes) for word in "".join(values).lower().split()]
+    own = {word for name, word in named if name == "id"}
+    return " ".join(re.sub(r"\d+" if word in own else r"\d{3,}", "0", word) for _, word in named)
+
+
 class Page:
     """Block elements of a page as a tree of merged siblings, and its texts in page order."""
 
@@ -80,7 +92,7 @@ class Page:
             tag = token["tag"]
             if tag is None:
                 piece = token[0]
-                if token["raw"] is None and not piece.startswith(("<!", "<?")):
+                if not (token["raw"] or token["drawing"] or piece.startswith(("<!", "<?"))):
                     parts.append(piece)
                     links += len(piece) if linked else 0
                 continue
@@ -103,8 +115,7 @@ class Page:
             while len(stack) > 1 and stack[-1][0] in closes | {"p"}:
                 stack.pop()
             if token["attributes"]:
-                named = " ".join("".join(n) for n in _NAMES.findall(token["attributes"]))
-                label = f"{tag} {' '.join(named.lower().split())}".strip()
+                label = f"{tag} {_kind(token['attributes'])}".strip()
             else:
                 label = tag
             key = (stack[-1][1], label)
@@ -168,6 +179,18 @@ def align(tree: str, reference: str) -> tuple[int, ...]:
     return tuple(found)
 
 
+def _holds_the_page(node: int, parent: int, names: tuple[str, ...], below: tuple[tuple[int, ...], ...]) -> bool:
+    """Whether a form is wrapped around the page: it holds parts of one, or paragraphs and
+    nothing stands beside it."""
+    inside, alone = list(below[node]), below[parent] == (node,) and names[parent].partition(" ")[0] in ("#", "html", "body")
+    for child in inside:
+        tag = names[child].partition(" ")[0]
+        if tag in LANDMARKS or (tag == "p" and alone):
+            return True
+        inside += below[child]
+    return False
+
+
 @lru_cache(maxsize=4096)
 def regions(tree: str, marks: bool = True, trusted: frozenset[int] = frozenset()) -> tuple[tuple[float, bool], ...]:
     """For each node, how far elements and names let its text count (1, DOUBTED or 0), and whether it
@@ -178,11 +201,12 @@ def regions(tree: str, marks: bool = True, trusted: frozenset[int] = frozenset()
     """
     names, below = _children(tree)
     found, accepted = [(0.0, "")] * len(names), set()
-    todo = [(0, 1.0, "")]
+    todo = [(0, 0, 1.0, "")]
     while todo:
-        node, counts, mark = todo.pop()
+        node, parent, counts, mark = todo.pop()
         tag, _, given = names[node].partition(" ")
-        if tag in ASIDE or (tag == "header" and not mark) or (NEVER.search(given) and tag not in ("html", "body", "main")):
+        aside = tag in ASIDE and not (tag == "form" and _holds_the_page(node, parent, names, below))
+        if aside or (tag == "header" and not mark) or (NEVER.search(given) and tag not in ("html", "body", "main")):
             counts = 0.0
         elif SELDOM.search(given) and tag not in ARTICLE | {"html", "body"} and node not in trusted:
             counts = min(counts, DOUBTED)
@@ -190,7 +214,7 @@ def regions(tree: str, marks: bool = True, trusted: frozenset[int] = frozenset()
             mark = "article" if "article" in (tag, mark) else "main"
             accepted |= {mark} if counts == 1 and marks else set()
         found[node] = counts, mark
-        todo += [(child, counts, mark) for child in below[node]]
+        todo += [(child, node, counts, mark) for child in below[node]]
     article = min(accepted, default="")
     return tuple((counts if mark or not article else 0.0, bool(article) and mark == article) for counts, mark in found)
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from revcast.session import work_dir
 
@@ -32,6 +34,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def apart(df: DataFrame, used: tuple[str, ...], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of ``df`` after ``step``, which sees all but the ``used`` ones under other names, so
+    that none clashes with a name of its own."""
+    names = {c: f"_extra{i}" for i, c in enumerate(df.columns) if c not in used}
+    return step(df.withColumnsRenamed(names)).select(*(F.col(names.get(c, c)).alias(c) for c in df.columns))
+
+
 def tokenizer_dir(folder: str | None = None) -> str:
     """The folder of tokenizer files: the argument, else the environment variable TOKENIZER_DIR."""
     found = folder or os.environ.get("TOKENIZER_DIR")

@@ -139,7 +139,6 @@ def toxicity_scores(
     held_out_fold: int = 0,
     threshold: float = 0.5,
     max_train_docs: int = 10_000,
-    max_stems: int = 200_000,
     min_docs: int = 3,
     min_weight: float = 1.5,
     min_evidence: float = 10.0,
@@ -158,7 +157,7 @@ def toxicity_scores(
     sizes = {(r["half"], r["label"]): r["count"] for r in sample.groupBy("half", "label").count().collect()}
     # The sample bounds the stems; those in too few toxic documents to qualify stay behind.
     often = F.col("toxic0") + F.col("toxic1")
-    rows = stem_counts(sample).where(often >= min_docs).orderBy(F.desc(often), "stem").limit(max_stems).collect()
+    rows = stem_counts(sample).where(often >= min_docs).collect()
 
     def learned(halves: tuple[int, ...]) -> Lexicon:
         counts = [(r["stem"], sum(r[f"toxic{h}"] for h in halves), sum(r[f"other{h}"] for h in halves)) for r in rows]

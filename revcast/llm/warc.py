@@ -18,9 +18,10 @@ import re
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +57,7 @@ def record(kind: str, date: str, block: bytes, headers: dict[str, str]) -> bytes
 
 
 class _Shard:
-    """The files of one task, rolled by compressed size."""
+    """The files of one range of ids, rolled by compressed size."""
 
     def __init__(self, store: fs.FileSystem, folder: str, number: int, date: str, roll_bytes: int):
         self.store, self.folder, self.number, self.date, self.roll_bytes = store, folder, number, date, roll_bytes
@@ -88,6 +89,17 @@ class _Shard:
             self.out = None
 
 
+def id_bounds(ids: DataFrame, shards: int) -> np.ndarray:
+    """Ids that cut the column ``page_id`` into ``shards`` ranges of about as many rows.
+
+    They come from about a hundred ids per shard, chosen by their hash, so the same table always has
+    the same ranges.
+    """
+    step = max(1, ids.count() // (100 * shards))
+    chosen = ids.where("page_id is not null").where(F.pmod(F.xxhash64("page_id"), F.lit(step)) == 0).toPandas()["page_id"].sort_values().to_numpy()
+    return np.unique(chosen[[len(chosen) * i // shards for i in range(1, shards)]]) if len(chosen) else chosen.astype(np.int64)
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -104,6 +116,7 @@ def write_archives(
     ``min_revisit_bytes`` are always responses. Rows that repeat the response's page, id and payload
     alike, are responses too. Null ids sort first and revisit any other page with their payload. ``date`` is
     written to every record, as the table has no time of capture. An empty table writes no file.
+    Runs with the same rows and number of shuffle partitions write the same files, byte for byte.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col(html_column), F.lit("")).cast("binary")
@@ -120,19 +133,31 @@ def write_archives(
     both = rows.withColumn("refers_to", F.lit(None).cast("bigint")).withColumn("is_page", F.lit(True)).unionByName(
         marks.withColumn("is_page", F.lit(False)), allowMissingColumns=True)
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = both.repartitionByRange(shards, "page_id").sortWithinPartitions("page_id", "digest", "is_page", "url")
+    bounds = id_bounds(rows.select("page_id"), shards)
+
+    @F.pandas_udf("int")
+    def shard_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds, ids.to_numpy(), side="right"))
+
+    least = F.lit(-(1 << 63)).cast("bigint")  # null ids sort first
+    sharded = both.withColumn("shard", shard_of(F.coalesce("page_id", least)))
+    order = sharded.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "page_id", "digest", "is_page", "url")
 
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(f"{root}/_temporary", recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        shard = _Shard(store, root, TaskContext.get().partitionId(), date, roll_bytes)
-        marked, refers_to = None, None
+        shard, listed, marked, refers_to = None, [], None, None
         for batch in batches:
             for i in range(batch.num_rows):
-                page, url, data, digest, to, is_page = (batch.column(c)[i].as_py() for c in (
-                    "page_id", "url", "payload", "digest", "refers_to", "is_page"))
+                page, url, data, digest, to, is_page, number = (batch.column(c)[i].as_py() for c in (
+                    "page_id", "url", "payload", "digest", "refers_to", "is_page", "shard"))
+                if shard is None or shard.number != number:
+                    if shard:
+                        shard.close()
+                        listed += shard.listed
+                    shard = _Shard(store, root, number, date, roll_bytes)
                 if not is_page:
                     marked, refers_to = (page, digest), to
                     continue
@@ -147,8 +172,10 @@ def write_archives(
                     headers["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
                 block = _HTTP % len(data) + (b"" if revisit else data)
                 shard.write(record("revisit" if revisit else "response", date, block, headers))
-        shard.close()
-        columns = list(zip(*shard.listed)) or [[]] * 5
+        if shard:
+            shard.close()
+            listed += shard.listed
+        columns = list(zip(*listed)) or [[]] * 5
         kinds = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string()]
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, k) for c, k in zip(columns, kinds)], names=["file", "temporary", "records", "bytes", "sha256"])

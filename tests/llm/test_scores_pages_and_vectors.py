@@ -141,3 +141,29 @@ def test_top_k_equals_a_full_comparison(spark):
         scores = sorted((-sum(x * y for x, y in zip(a, b)), i) for i, b in usable if i != q)[:5]
         expected += [(q, n, i, -s) for n, (s, i) in enumerate(scores, 1)]
     assert sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_articles_survive_loose_markup(spark):
+    # Pages made up for the test, each the only one of its host.
+    bodies = ["<html><head><title>T</title><meta charset=utf-8><body><article><p>Story</article>",  # no </head>
+              "<article><p>One<svg width='1' /><p>Two<svg><title>x</title></svg><p>Three<svg><p>Four</article>",
+              "<body><form id=aspnetForm><div class=menu>Home</div><div><p>Story</div></form>",
+              "<body><form><nav>Home</nav><div>Story</div></form><script>x</script>",
+              "<article class='recipe cookies'><p>Mix</article><div class=cookies>Accept</div><form><p>Mail</form>"]
+    assert _texts(spark, *([b] for b in bodies)) == ["Story", "One\nTwo\nThree\nFour", "Story", "Story", "Mix"]
+
+
+def test_numbered_elements_align(spark):
+    # Pages made up for the test: no mark but a number of its own on every page.
+    pages = [f"<div id=post-{i * 7} class='post-{i * 7} big'><div><p>A story about {i} of some length</div><div class=x>All rights reserved</div></div>" for i in range(8)]
+    assert _texts(spark, pages) == [f"A story about {i} of some length" for i in range(8)]
+
+
+def test_reruns_write_the_same_archives(spark, tmp_path):
+    pages = spark.range(20_000).selectExpr("id * 7 % 20011 as page_id", "concat('http://h/', id) as url", "repeat(cast(id % 9000 as string), 9) as html")
+
+    def files(name):
+        return sorted(map(tuple, write_archives(pages, f"file://{tmp_path}/{name}", roll_bytes=40_000).collect()))
+
+    first = files("one")
+    assert len(first) > 8 and files("two") == first

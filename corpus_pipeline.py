@@ -16,25 +16,29 @@ from pyspark.sql import functions as F
 from revcast.llm.compression_quality import quality_scores
 from revcast.llm.near_duplicates import near_duplicates
 from revcast.llm.source_mixing import mix_sources, mixed_rows
-from revcast.llm.storage import stored, tokenizer_dir
+from revcast.llm.storage import apart, stored, tokenizer_dir
 from revcast.llm.token_ids import RANK_FILE, token_ids
 from revcast.llm.toxicity import toxicity_scores
 
 
+#: Columns that the stages read; any others pass through.
+USED = ("doc_id", "text", "source")
+
+
 def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/labels.parquet")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity lexicon does not reject."""
-    scored = toxicity_scores(docs, _labels(spark, tables_dir), keep=tuple(docs.columns))
-    return scored.where("predicted = 0").select(*docs.columns)
+    labels = _labels(spark, tables_dir)
+    return apart(docs, USED, lambda d: toxicity_scores(d, labels, keep=tuple(d.columns)).where("predicted = 0"))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that compression finds closer to good texts than to bad ones."""
-    scored = quality_scores(docs, _labels(spark, tables_dir), keep=tuple(docs.columns))
-    return scored.where("predicted = 1").select(*docs.columns)
+    labels = _labels(spark, tables_dir)
+    return apart(docs, USED, lambda d: quality_scores(d, labels, keep=tuple(d.columns)).where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,7 +51,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in the proportions of the mix, repeated or cut as it takes them."""
-    return mixed_rows(mix_sources(docs)).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    mixed = apart(docs, USED, lambda d: mixed_rows(mix_sources(d)))
+    return mixed.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ from revcast.llm.textarrays import BYTE_VALUES, SpanHashes, Texts, chunks
 #: Bytes whose hash decides whether a suffix is sampled.
 SEED_BYTES = 24
 _KEY = ["own", "print"]
-_TUPLE = "first bigint, whole bigint, own bigint, print bigint, sample int, start int, stop int"
+#: What changes from one induced suffix to the next comes last, so that shuffled tuples compress well.
+_TUPLE = "own bigint, print bigint, first bigint, sample int, length int, whole bigint, start int"
 _UNKNOWN = -1
 
 
@@ -65,11 +66,10 @@ def _samples(texts: Texts, hashes: SpanHashes, span: int) -> tuple[np.ndarray, n
     return chosen[new], starts[new], starts[np.append(new[1:], len(starts)) - 1]
 
 
-def _tuples(first, whole, block: pa.RecordBatch, row: np.ndarray, *places: np.ndarray) -> pa.RecordBatch:
-    own = pa.array(row)
-    columns = [pa.array(x.view(np.int64)) for x in (first, whole)]
-    columns += [block.column(c).take(own) for c in _KEY] + [pa.array(x.astype(np.int32)) for x in places]
-    return pa.RecordBatch.from_arrays(columns, names=["first", "whole", *_KEY, "sample", "start", "stop"])
+def _tuples(block: pa.RecordBatch, row: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    keys = [block.column(c).take(pa.array(row)) for c in _KEY]
+    rest = [pa.array(x.view(np.int64) if name in ("first", "whole") else x.astype(np.int32)) for name, x in columns.items()]
+    return pa.RecordBatch.from_arrays([*keys, *rest], names=[*_KEY, *columns])
 
 
 def _sampled_suffixes(texts: DataFrame, span: int) -> DataFrame:
@@ -80,15 +80,15 @@ def _sampled_suffixes(texts: DataFrame, span: int) -> DataFrame:
             sample, low, high = _samples(t, hashes, span)
             row = np.searchsorted(t.offsets, sample, side="right") - 1
             begin = t.offsets[row]
-            yield _tuples(hashes.of(sample, sample + span // 2), hashes.of(low, high + span), block, row,
-                          sample - begin, low - begin, high + span - begin)
+            yield _tuples(block, row, first=hashes.of(sample, sample + span // 2), sample=sample - begin,
+                          length=high + span - low, whole=hashes.of(low, high + span), start=low - begin)
 
     return texts.mapInArrow(run, _TUPLE)
 
 
 def _induced_suffixes(texts: DataFrame, undecided: DataFrame, span: int) -> DataFrame:
     """Every start of a whole span that the undecided samples stand for."""
-    ranges = undecided.groupBy(*_KEY).agg(F.collect_set(F.struct("first", "sample", "start", "stop")).alias("ranges"))
+    ranges = undecided.groupBy(*_KEY).agg(F.collect_set(F.struct("first", "sample", "start", "length")).alias("ranges"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in chunks(batches, "text"):
@@ -97,15 +97,15 @@ def _induced_suffixes(texts: DataFrame, undecided: DataFrame, span: int) -> Data
             lists = block.column("ranges")
             row = np.repeat(np.arange(len(t)), lists.value_lengths().to_numpy())
             entries = lists.flatten()
-            first, sample, low, stop = (entries.field(i).to_numpy() for i in range(4))
-            width = stop - span + 1 - low
+            first, sample, low, length = (entries.field(i).to_numpy() for i in range(4))
+            width = length - span + 1
             each = np.repeat(np.arange(len(low)), width)
             start = low[each] + np.arange(len(each)) - np.repeat(np.cumsum(width) - width, width)
             at = t.offsets[row[each]] + start
             for k in range(0, len(each), 100_000):
                 part = slice(k, k + 100_000)
-                yield _tuples(first[each[part]], hashes.of(at[part], at[part] + span), block, row[each[part]],
-                              sample[each[part]], start[part], start[part] + span)
+                yield _tuples(block, row[each[part]], first=first[each[part]], sample=sample[each[part]],
+                              length=np.full(len(at[part]), span), whole=hashes.of(at[part], at[part] + span), start=start[part])
 
     return texts.join(ranges, _KEY).select("text", *_KEY, "ranges").mapInArrow(run, _TUPLE)
 
@@ -192,12 +192,12 @@ def without_repeats(docs: DataFrame, span: int = 400, id_column: str = "doc_id",
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")) \
         .withColumn("own", F.xxhash64("id", "text")).withColumn("print", F.xxhash64("text"))
     long = texts.where(F.octet_length("text") >= span).drop("id")
-    samples = with_neighbours(stored(_sampled_suffixes(long, span), "sampled-suffixes"), "sample-neighbours")
+    samples = with_neighbours(_sampled_suffixes(long, span), "sample-neighbours")
     undecided = samples.where("before = 1 or after = 1")
-    induced = with_neighbours(_induced_suffixes(long, undecided, span), "induced-neighbours")
+    induced = with_neighbours(stored(_induced_suffixes(long, undecided, span), "induced-suffixes"), "induced-neighbours")
     # All spans that a sample decides on overlap, so the outer ones tell what is covered.
     repeated = samples.unionByName(induced).where("before = 2 or after = 2").groupBy(*_KEY, "sample") \
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("stop"))
     covered = repeated.groupBy(*_KEY).agg(F.collect_list(F.struct("start", "stop")).alias("covered"))
     kind = docs.schema[id_column].dataType.simpleString()
     return texts.join(covered, _KEY, "left").select("id", "text", "covered").mapInArrow(

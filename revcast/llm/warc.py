@@ -141,7 +141,7 @@ def write_archives(
 
     least = F.lit(-(1 << 63)).cast("bigint")  # null ids sort first
     sharded = both.withColumn("shard", shard_of(F.coalesce("page_id", least)))
-    order = sharded.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "page_id", "digest", "is_page", "url")
+    order = sharded.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "page_id", "digest", "is_page", "url")
 
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(f"{root}/_temporary", recursive=True)

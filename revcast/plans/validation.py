@@ -217,8 +217,8 @@ grid AS (SELECT unnest([{", ".join(f"'{c}'" for c in FEATURES)}]) AS feature), p
 {_quantiles_sql("tv", "tq")},
 {_quantiles_sql("hv", "hq")}
 SELECT grid.feature, CAST(ps.p AS DOUBLE) AS p, any_value(tq.q) AS training_q, any_value(hq.q) AS holdout_q,
-  count_if(x < tq.q - 1e-9 * greatest(1.0, abs(tq.q))) AS holdout_below,
-  count_if(x > tq.q + 1e-9 * greatest(1.0, abs(tq.q))) AS holdout_above
+  coalesce(count_if(x < tq.q - 1e-9 * greatest(1.0, abs(tq.q))), 0) AS holdout_below,
+  coalesce(count_if(x > tq.q + 1e-9 * greatest(1.0, abs(tq.q))), 0) AS holdout_above
 FROM grid CROSS JOIN ps LEFT JOIN tq ON tq.feature = grid.feature AND tq.p = ps.p
 LEFT JOIN hq ON hq.feature = grid.feature AND hq.p = ps.p LEFT JOIN hv ON hv.feature = grid.feature
 GROUP BY grid.feature, ps.p"""

@@ -68,6 +68,7 @@ CASES = [
     (HR.horizon_null_report, HR.HORIZON_NULL_REPORT_SQL),
     (HR.run_rate_rmse, HR.RMSE_SQL),
     (HR.log_revenue, HR.LOG_REVENUE_SQL),
+    (HR.channel_revenue_trend, HR.CHANNEL_REVENUE_TREND_SQL),
     (PF.trim_by_quantile, PF.TRIM_BY_QUANTILE_SQL),
     (PF.quantile_grid, PF.QUANTILE_GRID_SQL),
     (PF.histogram, PF.HISTOGRAM_SQL),
@@ -79,6 +80,7 @@ CASES = [
     (VA.entity_grouped_folds, VA.ENTITY_GROUPED_FOLDS_SQL),
     (VA.train_test_split, VA.TRAIN_TEST_SPLIT_SQL),
     (VA.trim_train_only, VA.TRIM_TRAIN_ONLY_SQL),
+    (VA.horizon_drift_report, VA.HORIZON_DRIFT_REPORT_SQL),
 ]
 
 

@@ -11,11 +11,11 @@ starts a pre-token takes the ending of a contraction with it.
 
 from __future__ import annotations
 
-import unicodedata
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 
 from revcast.llm.textarrays import SpanHashes, Texts, mix
 
@@ -27,19 +27,20 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _BLANK, _LETTER, _NUMBER, _OTHER = range(4)
 
 
+def _members(pattern: str) -> list[int]:
+    """The code points that match ``pattern`` in tiktoken, whose character tables may be newer than
+    Python's: an encoding of single bytes returns just the text that its pattern matches."""
+    every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+    single = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+    return list(map(ord, bytes(single.encode_ordinary(every)).decode("utf-8")))
+
+
 @cache
 def _kinds() -> np.ndarray:
     """The kind of every code point: white space, letter, number or other."""
     kinds = np.full(0x110000, _OTHER, dtype=np.uint8)
-    for point in range(0x110000):
-        first = unicodedata.category(chr(point))[0]
-        if first == "L":
-            kinds[point] = _LETTER
-        elif first == "N":
-            kinds[point] = _NUMBER
-        elif first == "Z":
-            kinds[point] = _BLANK
-    kinds[[*range(0x09, 0x0E), 0x85]] = _BLANK
+    for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_BLANK, r"\s")):
+        kinds[_members(pattern)] = kind
     return kinds
 
 

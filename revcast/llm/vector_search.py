@@ -15,7 +15,6 @@ Queries are taken in blocks of bounded size; only a block and its cutoffs are se
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revcast.llm.storage import stored
+from revcast.session import work_dir
 
 #: Entries of one score matrix: bounds a task's memory whatever the number of queries in a block.
 MATRIX_ENTRIES = 1 << 20
@@ -134,11 +134,18 @@ def top_k(
     than k rows to choose from are all returned. Vectors are compared with those of their own
     length. A repeated row is one query, and as a candidate it counts each time. Extra columns are
     ignored, and an empty table, or one without queries, gives an empty result.
+
+    Each block's result is written before the next begins, so the memory of Spark's driver does not
+    grow with the number of queries.
     """
+    spark = df.sparkSession
     vectors = stored(integer_vectors(df, id_column, vector_column, scale), "integer-vectors")
     queries = vectors.where(is_query).distinct()
     lengths = queries.groupBy(F.size("v").alias("n")).count().orderBy("n").collect()  # few lengths
-    results = []
+    result = "query_id bigint, rank int, vec_id bigint, score bigint"
+    out = work_dir(spark, "top-k")
+    spark.createDataFrame([], result).write.parquet(f"{out}/part=0")
+    done = 1
     for length in lengths:
         blocks = -(-length["count"] // block_queries)
         for b in range(blocks):
@@ -146,10 +153,9 @@ def top_k(
             rows = own.orderBy("vec_id").toPandas()
             if len(rows):
                 block = _Block(rows["vec_id"].to_numpy(), np.stack(rows["v"].to_list()), segments)
-                results.append(_search(vectors, block, k))
-    if not results:
-        return df.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    return reduce(DataFrame.unionByName, results)
+                _search(vectors, block, k).write.parquet(f"{out}/part={done}")
+                done += 1
+    return spark.read.schema(result).parquet(out).select("query_id", "rank", "vec_id", "score")
 
 
 def embeddings_top_ten(spark: SparkSession, tables_dir: str) -> DataFrame:

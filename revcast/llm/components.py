@@ -8,12 +8,23 @@ from pyspark.sql import functions as F
 from revcast.llm.storage import stored
 
 
-def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    """Each directed link (a, b) with ``least``, the smallest id among a and its neighbours."""
-    least = links.groupBy("a").agg(F.min("b").alias("least")).select(
-        F.col("a").alias("k"), F.least("a", "least").alias("least")
-    )
-    return links.join(least, F.col("a") == F.col("k")).drop("k")
+#: An id with more than this share of all links is a hub, so there are at most a thousand of them.
+HUB_SHARE = 0.002
+
+
+def _with_least_neighbour(links: DataFrame, total: int) -> DataFrame:
+    """Each directed link (a, b) with ``least``, the smallest id among a and its neighbours.
+
+    ``total`` is the number of undirected links. The few hubs are sent to every task, so their links
+    stay where they are instead of meeting in one task; all others are joined by id.
+    """
+    hub = F.col("n") > HUB_SHARE * total
+    known = links.groupBy("a").agg(F.min("b").alias("least"), F.count(F.lit(1)).alias("n")).select(
+        F.col("a").alias("k"), F.least("a", "least").alias("least"), "n")
+    hubs = F.broadcast(known.where(hub).drop("n"))
+    of_hubs = links.join(hubs, F.col("a") == F.col("k"))
+    others = links.join(hubs, F.col("a") == F.col("k"), "left_anti").join(known.where(~hub).drop("n"), F.col("a") == F.col("k"))
+    return of_hubs.union(others).drop("k")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates the two star steps of Kiveris et al. (2014): every id hands its larger neighbours,
     then its smaller ones, to the smallest id it knows. Links only ever shrink towards stars, so a
-    chain of n ids takes O(log^2 n) rounds, and a hub's links are spread over tasks by the joins.
+    chain of n ids takes O(log^2 n) rounds, and no task joins all links of a hub.
     Loops (a = b) and repeated links are allowed; null ids are dropped.
     """
     def oriented(df: DataFrame) -> DataFrame:
@@ -29,20 +40,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     seen = links.where("a is not null and b is not null")
     alone = seen.where("a = b").select(F.col("a").alias("id"))
-    stars = stored(oriented(seen), "component-links")
-    state = None
+    stars, state = stored(oriented(seen), "component-links"), None
     while True:
+        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state, total = now, now[0]
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _with_least_neighbour(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        down = oriented(large)
-        small = _with_least_neighbour(down)
+        large = _with_least_neighbour(both, total).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        small = _with_least_neighbour(oriented(large), total)
         nxt = small.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
             small.select("a", F.col("least").alias("b")))
         stars = stored(oriented(nxt), "component-links")
-        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     members = stars.select(F.col("a").alias("id"), F.col("b").alias("component"))
     rest = alone.union(stars.select(F.col("b").alias("id"))).distinct().withColumn("component", F.col("id"))
     return members.union(rest).groupBy("id").agg(F.min("component").alias("component"))

@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from revcast.llm.components import connected_components
 from revcast.llm.near_duplicates import MinHashSettings, near_duplicates
 from revcast.llm.pretokens import SPLIT_PATTERN, PreTokens
 from revcast.llm.quality_rules import MEASURES, apply_host_rules
@@ -85,6 +86,41 @@ def test_components_equal_all_pairs(spark):
     assert found == {i: (len(s), component[i]) for i, s in enumerate(sets)}
 
 
+def test_components_with_hubs_and_chains(spark):
+    r = random.Random(4)
+    links = [(1000, i) for i in range(1001, 3000)] + [(i, i + 1) for i in range(40)] + [(7, 7), (5000, 5000), (3, None)]
+    links += [(r.randrange(6000, 9000), r.randrange(6000, 9000)) for _ in range(1200)] + [(2500, 6001)]
+    parent = {}
+
+    def root(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for a, b in links:
+        if b is not None:
+            a, b = sorted((root(a), root(b)))
+            parent[b] = a
+    found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
+    assert len(found) == len(parent) and all(x["component"] == root(x["id"]) for x in found)
+
+
+def test_character_classes_are_those_of_tiktoken():
+    import pyarrow as pa
+    import tiktoken
+
+    # New letters, digits and signs that Python's own tables may not know yet.
+    text = "".join(f"a{chr(p)}1{chr(p)} " for p in [*range(0x1C80, 0x1C90), *range(0x10D40, 0x10D90), *range(0x1CC00, 0x1CD00), *range(0x2EBF0, 0x2EC00)])
+    ranks = {bytes([b]): b for b in range(256)}
+    found = PreTokens(pa.array([text]))
+    words = [found.word(k) for k in range(len(found.starts))]
+    assert "".join(words) == text
+    # With every pre-token known as a whole, tiktoken's ids tell its own split.
+    ranks |= {w.encode(): 256 + i for i, w in enumerate(dict.fromkeys(w for w in words if len(w.encode()) > 1))}
+    whole = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert [whole.decode([i]) for i in whole.encode_ordinary(text)] == words
+
+
 def test_pre_tokens_equal_the_pattern():
     import pyarrow as pa
     import regex

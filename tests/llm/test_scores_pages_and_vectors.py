@@ -42,6 +42,20 @@ def test_exception_phrases_cancel_their_terms():
     assert lexicon.total("a trash can and trash") == 2.0 and lexicon.total("the trash can") == 0.0
 
 
+def test_harmless_phrases_are_learned(spark):
+    # Made-up texts: "zorkel" marks toxic ones, but "zorkel soup" is a dish.
+    r = random.Random(3)
+    words = ["".join(r.choices("abcdefgh", k=6)) for _ in range(200)]
+    texts = []
+    for i in range(1200):
+        mark = {0: "zorkel", 1: "zorkel,  soup", 12: "zorkel", 13: "Z0rkel soup"}.get(i % 24, "")
+        texts.append((" ".join([*r.choices(words, k=15), mark, *r.choices(words, k=15)]), int(i % 12 == 0)))
+    docs, labels = _labelled(spark, texts)
+    scored = toxicity_scores(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int")).collect()
+    held = [r["predicted"] == dict(labels)[r["doc_id"]] for r in scored if r["held_out"]]
+    assert sum(held) / len(held) > 0.95
+
+
 def test_compression_tells_noise_from_prose(spark):
     r = random.Random(1)
     words = ["".join(r.choices("abcdefghij", k=r.randint(2, 8))) for _ in range(300)]

@@ -8,23 +8,20 @@ from pyspark.sql import functions as F
 from revcast.llm.storage import stored
 
 
-#: An id with more than this share of all links is a hub, so there are at most a thousand of them.
-HUB_SHARE = 0.002
+#: The links of one id meet in this many parts, which go to tasks of their own.
+PARTS = 64
 
 
-def _with_least_neighbour(links: DataFrame, total: int) -> DataFrame:
+def _with_least_neighbour(links: DataFrame) -> DataFrame:
     """Each directed link (a, b) with ``least``, the smallest id among a and its neighbours.
 
-    ``total`` is the number of undirected links. The few hubs are sent to every task, so their links
-    stay where they are instead of meeting in one task; all others are joined by id.
+    Links are joined by id and part, so those of a hub spread over many tasks. An id is handed only to
+    the parts that hold links of it, never to more than it has links.
     """
-    hub = F.col("n") > HUB_SHARE * total
-    known = links.groupBy("a").agg(F.min("b").alias("least"), F.count(F.lit(1)).alias("n")).select(
-        F.col("a").alias("k"), F.least("a", "least").alias("least"), "n")
-    hubs = F.broadcast(known.where(hub).drop("n"))
-    of_hubs = links.join(hubs, F.col("a") == F.col("k"))
-    others = links.join(hubs, F.col("a") == F.col("k"), "left_anti").join(known.where(~hub).drop("n"), F.col("a") == F.col("k"))
-    return of_hubs.union(others).drop("k")
+    parted = links.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+    known = parted.groupBy("a").agg(F.min("b").alias("least"), F.collect_set("part").alias("parts")).select(
+        F.col("a").alias("k"), F.least("a", "least").alias("least"), F.explode("parts").alias("p"))
+    return parted.join(known, (F.col("a") == F.col("k")) & (F.col("part") == F.col("p"))).select("a", "b", "least")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -45,10 +42,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break
-        state, total = now, now[0]
+        state = now
         both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _with_least_neighbour(both, total).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        small = _with_least_neighbour(oriented(large), total)
+        large = _with_least_neighbour(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        small = _with_least_neighbour(oriented(large))
         nxt = small.select(F.col("b").alias("a"), F.col("least").alias("b")).union(
             small.select("a", F.col("least").alias("b")))
         stars = stored(oriented(nxt), "component-links")

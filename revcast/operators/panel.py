@@ -62,13 +62,14 @@ def version_contributions(parsed: DataFrame) -> DataFrame:
     )
 
 
-def merge_version_state(contributions: DataFrame) -> DataFrame:
-    """Reduce contributions (rows or earlier states, in any mix) to one state per channel-day.
+def merge_version_state(contributions: DataFrame, *by: Column) -> DataFrame:
+    """Reduce contributions (rows or earlier states, in any mix) to one state per channel-day, or per
+    channel-day and ``by``.
 
     The reduction is associative, commutative and idempotent, so deliveries can be merged in any
     split or order, and merging the same delivery twice changes nothing.
     """
-    return contributions.groupBy("channel_id", "datestamp").agg(
+    return contributions.groupBy("channel_id", "datestamp", *by).agg(
         F.max("hi").alias("hi"), F.min("lo").alias("lo")
     )
 

@@ -15,9 +15,10 @@ from revcast.plans import horizon_reports as HR
 from revcast.plans import ingest as IN
 from revcast.plans import panel_reports as PR
 from revcast.plans import profiling as PF
+from revcast.plans import settlement as SE
 from revcast.plans import validation as VA
 
-TABLES = ["channel_report", "channel_report_early", "holdout_report", "content_owner"]
+TABLES = ["channel_report", "channel_report_early", "holdout_report", "holdout_report_feb", "content_owner"]
 
 CASES = [
     (IN.scan_csv, IN.SCAN_CSV_SQL),
@@ -35,6 +36,7 @@ CASES = [
     (PR.late_row_report, PR.LATE_ROW_REPORT_SQL),
     (PR.merge_restated_extract, PR.MERGE_RESTATED_EXTRACT_SQL),
     (PR.owner_monthly_revenue, PR.OWNER_MONTHLY_REVENUE_SQL),
+    (SE.owner_revenue_by_delivery, SE.OWNER_REVENUE_BY_DELIVERY_SQL),
     (PR.derive_columns, PR.DERIVE_COLUMNS_SQL),
     (PR.normalize_dates, PR.NORMALIZE_DATES_SQL),
     (PR.expected_days, PR.EXPECTED_DAYS_SQL),

@@ -16,6 +16,7 @@ from revcast.plans import modelling as MO
 from revcast.plans import projections as PJ
 from revcast.plans import validation as VA
 from revcast.schema import FEATURES
+from revcast.sources.extracts import Extracts
 from tests.helpers import days, extract_frame, extract_row
 
 NOV1, FEB28 = dt.date(2016, 11, 1), dt.date(2017, 2, 28)
@@ -46,6 +47,12 @@ def test_months_count_alone_and_open_months_need_their_first_days(partials):
     assert started == set(done) | {("to20feb", 2)}
 
 
+def test_open_windows_without_finished_ones_have_no_projection(spark):
+    panel = clean_panel(extract_frame(spark, [extract_row("all", d, 2.0) for d in days(NOV1, FEB28)]))
+    found = PJ.project_windows(panel, H.H2M_4M, "2017-01-01").collect()
+    assert [tuple(r)[1:] for r in found] == [("all", dt.date(2017, 1, 1), dt.date(2017, 4, 30), 0, 118.0, None)]
+
+
 def _monthly(spark, months, revenue):
     rows = []
     for m in months:
@@ -106,6 +113,22 @@ def test_backtest_writes_its_tables_and_a_rerun_replaces_them(spark, small_table
     assert [r["train_rows"] for r in first] == sorted(r["train_rows"] for r in first)
 
 
+def test_open_windows_are_projected_from_their_observed_months(spark, small_tables, tmp_path):
+    found = PJ.project_open_windows(spark, small_tables, str(tmp_path)).collect()
+    panel = clean_panel(Extracts(spark, small_tables).everything()).select("channel_id", "datestamp", "gross_revenue").toPandas()
+    for name, start, end, n_days in (("1m_2m", dt.date(2017, 2, 1), dt.date(2017, 3, 31), 28), ("2m_4m", dt.date(2017, 1, 1), dt.date(2017, 4, 30), 59)):
+        seen = panel[(panel["datestamp"] >= start) & (panel["datestamp"] <= FEB28)].groupby("channel_id")["gross_revenue"]
+        whole = seen.size()[lambda s: s == n_days].index
+        rows = {r["channel_id"]: r for r in found if r["horizon"] == name}
+        assert set(rows) == set(whole) and len(whole)
+        assert {(r["window_start"], r["window_end"]) for r in rows.values()} == {(start, end)}
+        earned = seen.sum(min_count=n_days)
+        for c, r in rows.items():
+            assert r["revenue_to_date"] is None if math.isnan(earned[c]) else math.isclose(r["revenue_to_date"], earned[c], rel_tol=1e-9)
+            assert r["train_rows"] > 0 and math.isfinite(r["prediction"])
+    assert len({(r["horizon"], r["channel_id"]) for r in found}) == len(found)
+
+
 def test_owners_share_all_scored_channels(spark, small_tables):
     found = PJ.owner_projected_revenue(spark, small_tables).collect()
     usable = VA.usable_rows(HR.holdout_horizon(spark, small_tables))

@@ -37,7 +37,7 @@ from revcast.plans.pipeline import complete_channels, complete_panel, stored_pan
 from revcast.schema import PANEL_COLUMNS
 from revcast.sources.extracts import Extracts
 from revcast.session import work_dir
-from revcast.sources.tables import replace_table, stage
+from revcast.sources.tables import replace_table, stage, write_table
 
 # ---------------------------------------------------------------------------------------------
 # Clean panel and its faults

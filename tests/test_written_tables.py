@@ -10,8 +10,9 @@ import pytest
 from revcast.plans import ingest as IN
 from revcast.plans import panel_reports as PR
 from revcast.plans.csv_delivery import CsvFile, load_csv_files
-from revcast.schema import EXTRACT_NAMES
+from revcast.schema import EXTRACT_NAMES, POSITIONAL_NAMES
 from revcast.sources.tables import latest_version, read_current, replace_table, stage
+from tests.helpers import days, extract_frame, extract_row
 
 
 def _rows(df):
@@ -62,6 +63,17 @@ def test_panel_jobs_give_the_same_tables_after_a_stop(spark, small_tables, tmp_p
     assert counts == {read_current(spark, f"{tmp_path}/raw").count()}
 
 
+def test_complete_channels_are_written_with_all_their_days(spark, tmp_path):
+    august, september = days(dt.date(2016, 8, 1), dt.date(2016, 8, 31)), days(dt.date(2016, 9, 1), dt.date(2016, 9, 30))
+    early = [extract_row(c, d) for c in ("whole", "gap") for d in august]
+    main = [extract_row("whole", d) for d in september] + [extract_row("gap", d) for d in september[1:]]
+    extract_frame(spark, early).toDF(*POSITIONAL_NAMES).write.parquet(f"{tmp_path}/channel_report_early.parquet")
+    extract_frame(spark, main).write.parquet(f"{tmp_path}/channel_report.parquet")
+    kept = PR.select_complete_channels(spark, str(tmp_path))
+    assert sorted((r["channel_id"], r["datestamp"]) for r in kept.collect()) == [("whole", d) for d in august + september]
+    assert kept.inputFiles()
+
+
 # CSV rows made up for the test: quoted texts with a comma, a quote, line breaks and outer spaces.
 HEADER = ",".join(EXTRACT_NAMES)
 NUMBERS = "2016,9,3" + ",7" * 8 + ",1.5,2.5,0.25,0.5,1,2,3,-1,,,"

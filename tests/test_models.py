@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from revcast.operators import models as M
+from revcast.plans import pipeline as PI
 from revcast.plans.modelling import permutation_increase
 from revcast.schema import FEATURES
 
@@ -102,3 +103,20 @@ def test_permutation_keeps_each_column_a_permutation(spark, folded):
     constant = M.fit_forest(test.withColumn("label", F.lit(4.0)), M.ForestSettings(trees=2))
     rise = permutation_increase(constant, test)
     assert all(abs(v) < 1e-9 for v in rise.values())
+
+
+def test_forest_parts_predict_as_one_forest(folded):
+    parts = M.fit_forest_parts(folded, M.ForestSettings(trees=7, max_depth=3), parts=3)
+    assert [m.getNumTrees for m in parts] == [3, 2, 2]
+    row = M.mean_prediction(parts, folded).orderBy("channel_id", "window_start").first()
+    trees = [t.predict(row["features"]) for m in parts for t in m.trees]
+    assert row["prediction"] == pytest.approx(sum(trees) / 7)
+
+
+def test_training_partitions_follow_the_rows(folded, monkeypatch):
+    keys = ["channel_id", "window_start"]
+    stored = [PI.ready_to_fit(t, keys) for t in (folded.repartition(50), folded.orderBy(F.desc("label")))]
+    assert [t.rdd.getNumPartitions() for t in stored] == [1, 1]
+    assert stored[0].collect() == stored[1].collect()
+    monkeypatch.setattr(PI, "ROWS_PER_TASK", 100)
+    assert PI.ready_to_fit(folded, keys).rdd.getNumPartitions() == 3

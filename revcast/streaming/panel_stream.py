@@ -66,12 +66,18 @@ def delivery_stream(
 SNAPSHOT_EVERY = 20
 
 
+def spread(batch: DataFrame) -> DataFrame:
+    """The rows of a batch dealt over all cores. A delivered file can be one block that a single task reads;
+    parsing and comparing its rows takes far longer than reading them."""
+    return batch.repartition(batch.sparkSession.sparkContext.defaultParallelism)
+
+
 def _append_batch(work: str, snapshot_every: int):
     state_dir, quarantine_dir = f"{work}/state", f"{work}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-        parsed = parse_rows(batch).persist()
+        parsed = parse_rows(spread(batch)).persist()
         try:
             merge_version_state(version_contributions(parsed)).write.parquet(f"{state_dir}/{attempt}")
             parsed.where(F.col("date").isNull()).select(

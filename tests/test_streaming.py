@@ -98,3 +98,10 @@ def test_open_months_are_projected_and_restated(spark, tmp_path):
     _write(spark, [extract_row("chA", MAY1, 11.0, received=later), extract_row("chB", dt.date(2016, 5, 14), 1.0, received=later), first[3]], landing)
     PS.run_panel_stream(spark, landing, None, work)
     assert projected() == [("chA", MAY1, 24.0, 48.0), ("chB", MAY1, 14.0, 28.0)]
+
+
+def test_a_batch_from_one_file_uses_all_cores(spark, tmp_path):
+    _write(spark, _deliveries()[0], str(tmp_path))
+    rows = spark.read.parquet(str(tmp_path))
+    assert rows.rdd.getNumPartitions() == 1
+    assert PS.spread(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism > 1

@@ -12,6 +12,12 @@ def test_date_texts(spark):
     assert got == [may1] * 4 + [None] * 7 + [may1, None, None]
 
 
+def test_mixed_separators_and_longer_texts(spark):
+    texts = ["2016/5-1", "2016-05-01T00:00:00", "2016-05-01 x", "2016-05", "+2016-05-01", "20161301", "1900-02-29"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(normalize_date("t").alias("d")).collect()
+    assert [r["d"] and r["d"].isoformat() for r in rows] == ["2016-05-01"] + [None] * 6
+
+
 def test_calendar_helpers(spark):
     df = spark.createDataFrame([("2016-02-10",), ("2015-02-10",), ("2016-12-31",)], "t string")
     rows = df.select(days_in_month(normalize_date("t")).alias("n"), year_month_key(normalize_date("t")).alias("k")).collect()

@@ -80,3 +80,9 @@ def test_combined_run_equals_single_tables(spark):
         single = sorted(tuple(r) for r in H.horizon_table(panel, spec).collect())
         part = sorted(tuple(r) for r in combined.where(F.col("horizon") == spec.name).drop("horizon").collect())
         assert single == part
+
+
+def test_monthly_sums_convert_each_double_once(spark):
+    panel = clean_panel(all_ones(spark, MAY, MAY))
+    plan = H.monthly_partials(panel)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(f"as {H.MONEY})") == len(H.DOUBLE_FEATURES) + 1

@@ -11,6 +11,7 @@ from revcast.plans import ingest as IN
 from revcast.plans import panel_reports as PR
 from revcast.plans.csv_delivery import CsvFile, load_csv_files
 from revcast.schema import EXTRACT_NAMES, POSITIONAL_NAMES
+from revcast.sources.extracts import read_csv_extract
 from revcast.sources.tables import latest_version, read_current, replace_table, stage
 from tests.helpers import days, extract_frame, extract_row
 
@@ -99,6 +100,23 @@ def test_csv_files_load_unchanged(spark, tmp_path):
     assert raw[2]["datestamp"] == "" and raw[2]["gross_revenue"] is None
 
 
+def test_a_csv_file_is_split_among_tasks_at_any_byte(spark, tmp_path):
+    # Texts made up for the test: some look like records, hold stray quotes or are longer than a block.
+    texts = ['a', ' x,"y"\n', '"\n",\n\n"', 'b"c', f'\r\n{ROW}\n', '', '\n' * 90, 'ä"",\n日本' * 40, 'plain'] * 3
+    lines = [",".join([t if t == 'b"c' else '"' + t.replace('"', '""') + '"', f"d{i}", NUMBERS, ",,,2016-10-01T00:00:00Z"])
+             for i, t in enumerate(texts)]
+    path = _file(tmp_path, "wide", HEADER, *lines)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (61, 200, 1000, 10**6):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows = read_csv_extract(spark, path)
+            assert size > 1000 or rows.rdd.getNumPartitions() > 4
+            assert sorted((int(r["datestamp"][1:]), r["channel_id"]) for r in rows.collect()) == list(enumerate(texts))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 @pytest.mark.parametrize("lines, header", [
     ((HEADER.replace(",views", ""), ROW), True),
     ((HEADER + ",more", ROW + ",1"), True),
